@@ -347,3 +347,12 @@ f AS (SELECT *, (PX_LAST - HIST_TRR_PREV_1YR) / nullif(PX_LAST, 0) - 1 AS Moment
 z AS (SELECT *, {", ".join(f"{_z(c, '')} AS {c}Norm" for c in S.FEATURES)} FROM f)
 SELECT Ticker, {_cols(SNAP)}, {_cols(S.FACTORS)}, {_cols(S.NORM_FEATURES)} FROM z
 WHERE {" AND ".join(f"{c} IS NOT NULL" for c in SNAP + S.FACTORS + S.NORM_FEATURES)}"""
+
+# ----------------------------------------------------------------- current values
+
+CURRENT_VALUES_SQL = f"""WITH {OBS_CTE}, {_latest_cte("obs")}
+SELECT Ticker, Date, field, value, ingest_seq FROM latest"""
+
+LATEST_KNOWN_VALUES_SQL = f"""WITH {OBS_CTE}
+SELECT Ticker, field, Date AS value_date, value FROM obs WHERE value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY Ticker, field ORDER BY Date DESC, ingest_seq DESC) = 1"""
