@@ -44,14 +44,23 @@ def normal_equations(row, p: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def solve_normal_equations(xtx: np.ndarray, xty: np.ndarray, rel_tol: float = 1e-12) -> np.ndarray:
-    """Solve X'X b = X'y; raise ``SingularDesignError`` when X'X is rank deficient."""
+    """Solve X'X b = X'y; raise ``SingularDesignError`` when X'X is rank deficient.
+
+    The system is first scaled to a unit diagonal, so the rank test and the
+    solve do not depend on the units of the features (market capitalisation
+    next to a yield would otherwise look singular).
+    """
     p = xtx.shape[0]
-    eig = np.linalg.eigvalsh(xtx) if p else np.array([])
-    top = float(np.max(np.abs(eig))) if p else 0.0
-    rank = int(np.sum(np.abs(eig) > top * rel_tol)) if top > 0 else 0
+    diag = np.diag(xtx).copy()
+    if p == 0 or np.any(diag <= 0):
+        raise SingularDesignError("design matrix has an all-zero column; least squares is not unique")
+    scale = 1.0 / np.sqrt(diag)
+    scaled = xtx * scale[:, None] * scale[None, :]
+    eig = np.linalg.eigvalsh(scaled)
+    rank = int(np.sum(eig > eig.max() * rel_tol))
     if rank < p:
         raise SingularDesignError(f"design matrix has rank {rank} < {p}; least squares is not unique")
-    return np.linalg.solve(xtx, xty)
+    return scale * np.linalg.solve(scaled, scale * xty)
 
 
 @dataclass
