@@ -33,12 +33,18 @@ def dedupe_keep_last(
     Missing cells of the winning row are kept (a later delivery with a missing
     value overrides an earlier value).  Rows equal in ``order_col`` are copies,
     so exact repeats give one row.  Column order is preserved.
+
+    Each column is taken with its own ``max_by`` on the same ordering: as rows
+    that tie on the ordering are copies, the columns all come from one row, and
+    fixed-width buffers keep the aggregate a (code-generated) hash aggregate.
     """
     keys = keys or S.PANEL_KEYS
     payload = [c for c in df.columns if c not in keys]
     order = F.col(order_col) if order_col in df.columns else F.lit(0)
-    latest = F.max_by(F.struct(*payload), order).alias("__row")
-    return df.groupBy(*keys).agg(latest).select(*keys, "__row.*").select(*df.columns)
+    cells = [
+        (F.max(order) if c == order_col else F.max_by(F.col(c), order)).alias(c) for c in payload
+    ]
+    return df.groupBy(*keys).agg(*cells).select(*df.columns)
 
 
 def interpolate_linear(
