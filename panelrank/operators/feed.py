@@ -22,8 +22,9 @@ FEED_KEYS = [S.TICKER, S.DATE, "field"]
 def latest_deliveries(feed: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Per (Ticker, Date, field) the value with the largest ingest_seq, even if missing."""
     keys = keys or FEED_KEYS
-    latest = F.max_by(F.struct("value", S.INGEST_SEQ), S.INGEST_SEQ).alias("__v")
-    return feed.groupBy(*keys).agg(latest).select(*keys, "__v.value", f"__v.{S.INGEST_SEQ}")
+    return feed.groupBy(*keys).agg(
+        F.max_by("value", S.INGEST_SEQ).alias("value"), F.max(S.INGEST_SEQ).alias(S.INGEST_SEQ)
+    )
 
 
 def widen_fields(feed: DataFrame, fields: list[str], keys: list[str] | None = None) -> DataFrame:
@@ -43,13 +44,17 @@ def widen_fields(feed: DataFrame, fields: list[str], keys: list[str] | None = No
 
 
 def resample_yearly(wide: DataFrame, fields: list[str]) -> DataFrame:
-    """Per (Ticker, calendar year) the row with the latest Date, stamped 31 December."""
+    """Per (Ticker, calendar year) the row with the latest Date, stamped 31 December.
+
+    The input has one row per (Ticker, Date), so every column's ``max_by`` on
+    Date picks from the same row.
+    """
     year = F.year(S.DATE).alias("__year")
-    last = F.max_by(F.struct(*fields), F.col(S.DATE)).alias("__row")
-    return wide.groupBy(S.TICKER, year).agg(last).select(
+    cells = [F.max_by(F.col(f), F.col(S.DATE)).alias(f) for f in fields]
+    return wide.groupBy(S.TICKER, year).agg(*cells).select(
         S.TICKER,
         F.make_date(F.col("__year"), F.lit(12), F.lit(31)).alias(S.DATE),
-        *[F.col(f"__row.{f}").alias(f) for f in fields],
+        *fields,
     )
 
 
