@@ -26,13 +26,13 @@ def sanitize(df: DataFrame, columns: list[str]) -> DataFrame:
 def read_raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved yearly panel extract: one row per delivered (Date, Ticker)."""
     cols = [S.DATE, S.TICKER] + S.PANEL_FIELDS + [S.INGEST_SEQ]
-    df = spark.read.parquet(table_path(data_dir, "raw_panel")).select(*cols)
+    df = spark.read.schema(S.RAW_PANEL_SCHEMA).parquet(table_path(data_dir, "raw_panel")).select(*cols)
     return sanitize(df, S.PANEL_FIELDS)
 
 
 def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long vendor feed: one row per delivered (Ticker, Date, field) value."""
-    df = spark.read.parquet(table_path(data_dir, "observations")).select(
+    df = spark.read.schema(S.OBSERVATIONS_SCHEMA).parquet(table_path(data_dir, "observations")).select(
         S.TICKER, S.DATE, "field", "value", S.INGEST_SEQ
     )
     return sanitize(df, ["value"])
@@ -40,19 +40,23 @@ def read_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index membership spells, end date exclusive and NULL while open."""
-    return spark.read.parquet(table_path(data_dir, "membership")).select(
+    return spark.read.schema(S.MEMBERSHIP_SCHEMA).parquet(table_path(data_dir, "membership")).select(
         "index_name", "member", "valid_from", "valid_to"
     )
 
 
 def read_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor errors of the latest request (a NULL field means the whole security failed)."""
-    return spark.read.parquet(table_path(data_dir, "fetch_errors")).select(S.TICKER, "field", "message")
+    return (
+        spark.read.schema(S.FETCH_ERRORS_SCHEMA)
+        .parquet(table_path(data_dir, "fetch_errors"))
+        .select(S.TICKER, "field", "message")
+    )
 
 
 def read_watchlist_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept watchlist stored as a table of text lines (column ``line``)."""
-    return spark.read.parquet(table_path(data_dir, "watchlist")).select(F.col("line"))
+    return spark.read.schema("line string").parquet(table_path(data_dir, "watchlist")).select(F.col("line"))
 
 
 def read_watchlist_text(spark: SparkSession, path: str) -> DataFrame:

@@ -204,3 +204,15 @@ def test_row_positions_are_a_total_order(spark, parts):
     got = sorted((r.position, -r.v, r.k) for r in out)
     assert [g[0] for g in got] == list(range(1, 501))
     assert [g[1:] for g in got] == sorted(g[1:] for g in got)
+
+
+def test_shape_preview_and_dates(spark):
+    from panelrank.operators.inspect import as_of_column, parse_as_of, preview, table_shape
+
+    df = spark.createDataFrame([(i, f"k{i}") for i in range(9)], "v int, k string")
+    r = table_shape(df).first()
+    assert (r.rows, r.columns) == (9, 2)
+    assert [x.v for x in preview(df, ["v"]).collect()] == [0, 1, 2, 3, 4]
+    assert parse_as_of("20210630") == dt.date(2021, 6, 30)
+    dates = spark.createDataFrame([("20210630",), ("bad",)], "s string").select(as_of_column("s")).collect()
+    assert [d[0] for d in dates] == [dt.date(2021, 6, 30), None]
