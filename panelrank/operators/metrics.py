@@ -68,3 +68,53 @@ def percentile_interval(
         .agg(q.alias("__q"))
         .select(*by, F.col("__q")[0].alias("lower"), F.col("__q")[1].alias("upper"))
     )
+
+
+def distributed_percentile_interval(
+    df: DataFrame,
+    value: str,
+    by: list[str] | None = None,
+    level: float = 0.95,
+) -> DataFrame:
+    """Exact percentiles (linear at rank q(n-1)) without holding a group in one task.
+
+    For groups far too large for ``percentile``'s in-memory buffer (pooled
+    bootstrap residuals): the rows are sorted once with range partitioning,
+    each row learns its position within its group, and only the (at most four)
+    rows at the neighbouring ranks of each percentile are kept and
+    interpolated.  The per-group counts are one small aggregate.
+    """
+    from panelrank.operators.ordering import row_positions
+
+    by = by or []
+    tail = (1.0 - level) / 2.0
+    qs = {"lower": tail, "upper": 1.0 - tail}
+    vals = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"))
+    if not by:
+        vals = vals.withColumn("__g", F.lit(0))
+        keys = ["__g"]
+    else:
+        keys = by
+    ranked = row_positions(vals, [F.col(k) for k in keys] + [F.col("__v")], out="__pos")
+    stats = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
+    within = ranked.join(stats, on=keys, how="inner").withColumn("__r", F.col("__pos") - F.col("__first"))
+    picks = []
+    for name, q in qs.items():
+        rank = F.lit(q) * (F.col("__n") - F.lit(1))
+        lo, hi = F.floor(rank), F.ceil(rank)
+        frac = rank - lo
+        picks += [
+            F.max(F.when(F.col("__r") == lo, F.col("__v"))).alias(f"__{name}_lo"),
+            F.max(F.when(F.col("__r") == hi, F.col("__v"))).alias(f"__{name}_hi"),
+            F.max(frac).alias(f"__{name}_f"),
+        ]
+    near = F.lit(False)
+    for q in qs.values():
+        rank = F.lit(q) * (F.col("__n") - F.lit(1))
+        near = near | (F.col("__r") == F.floor(rank)) | (F.col("__r") == F.ceil(rank))
+    agg = within.filter(near).groupBy(*keys).agg(*picks)
+    out = [
+        (F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
+        for n in qs
+    ]
+    return agg.select(*by, *out)

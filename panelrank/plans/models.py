@@ -39,7 +39,7 @@ from panelrank.operators.diagnostics import (
 )
 from panelrank.operators.ensemble import ForestEnsemble, ForestEnsembleModel, ForestSettings
 from panelrank.operators.linear import fit_ols, mean_label
-from panelrank.operators.metrics import percentile_interval, regression_metrics
+from panelrank.operators.metrics import distributed_percentile_interval, percentile_interval, regression_metrics
 from panelrank.operators.sampling import bootstrap_weights, split_train_test
 from panelrank.operators.tuning import FULL_GRID, TunedSettings, tune_forest, tuned_frame
 from panelrank.plans.linear_jobs import eps_training_frame, return_training_frame, snapshot_feature_job
@@ -416,7 +416,7 @@ def interval_report(metrics: DataFrame, residuals_all: DataFrame, importances: D
     """(model, statistic, feature, lower, upper) for metrics, pooled residuals and importances."""
     m = metric_intervals_of(metrics).select("model", "statistic", F.lit(None).cast("string").alias("feature"),
                                             "lower", "upper")
-    r = percentile_interval(residuals_all, "residual", by=["model"]).select(
+    r = distributed_percentile_interval(residuals_all, "residual", by=["model"]).select(
         "model", F.lit("residual").alias("statistic"), F.lit(None).cast("string").alias("feature"), "lower", "upper"
     )
     i = importance_intervals_of(importances).select(
@@ -459,7 +459,7 @@ def baseline_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_residual_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals of hold-out residuals pooled over replicates, per baseline model."""
     resid = return_bootstrap_baselines(spark, data_dir)["residuals"]
-    return percentile_interval(resid, "residual", by=["model"])
+    return distributed_percentile_interval(resid, "residual", by=["model"])
 
 
 FOREST_REPLICATES = 10

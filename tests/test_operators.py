@@ -216,3 +216,17 @@ def test_shape_preview_and_dates(spark):
     assert parse_as_of("20210630") == dt.date(2021, 6, 30)
     dates = spark.createDataFrame([("20210630",), ("bad",)], "s string").select(as_of_column("s")).collect()
     assert [d[0] for d in dates] == [dt.date(2021, 6, 30), None]
+
+
+def test_distributed_percentiles_match_exact(spark):
+    from panelrank.operators.metrics import distributed_percentile_interval
+
+    rng = np.random.default_rng(9)
+    rows = [("a" if i % 3 else "b", float(v)) for i, v in enumerate(rng.normal(size=2001))] + [("a", None)]
+    df = spark.createDataFrame(rows, "model string, residual double").repartition(4)
+    exact = {r.model: (r.lower, r.upper) for r in percentile_interval(df, "residual", by=["model"]).collect()}
+    dist = {r.model: (r.lower, r.upper) for r in distributed_percentile_interval(df, "residual", by=["model"]).collect()}
+    for m in ("a", "b"):
+        assert dist[m] == pytest.approx(exact[m], rel=1e-12)
+    one = distributed_percentile_interval(spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 5]], "v double"), "v").first()
+    assert (one.lower, one.upper) == pytest.approx((1.1, 4.9))
