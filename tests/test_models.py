@@ -131,3 +131,36 @@ def test_grid_collapses_to_what_mllib_runs(spark, panel):
     tuned = tune_forest(panel, ["a", "b", "c"], "y", grid=small, parallelism=2)
     row = tuned.row()
     assert row[0] == 5 and row[1] in (30, 3) and row[2] == 2 and row[3] in (2, 5) and row[5] <= 1
+
+
+def test_clean_panel_is_idempotent(spark, odd_dir):
+    from panelrank.plans.history import clean_panel_frame
+    from panelrank.plans.panel import clean_panel
+
+    once = clean_panel_frame(spark, odd_dir).checkpoint()
+    twice = clean_panel(once)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_baseline_bootstrap_report_is_exact_given_written_tables(spark, small_dir):
+    from panelrank.plans import models
+
+    out = models.return_bootstrap_baselines(spark, small_dir, replicates=200)
+    resid = out["residuals"].toPandas()
+    from panelrank.operators.metrics import distributed_percentile_interval
+
+    got = {r.model: (r.lower, r.upper) for r in distributed_percentile_interval(out["residuals"], "residual", ["model"]).collect()}
+    assert set(got) == {"ols", "mean"}
+    for m in ("ols", "mean"):
+        v = resid[resid.model == m].residual.to_numpy()
+        assert got[m] == pytest.approx(tuple(np.percentile(v, [2.5, 97.5])), rel=1e-12)
+    met = out["metrics"].toPandas()
+    assert len(met[met.model == "mean"]) == 200 and (met[met.model == "mean"].r2 <= 1e-12).all()
+    assert (met[met.model == "ols"].rmse.dropna() >= 0).all()
+    for m in ("ols", "mean"):
+        v = resid[resid.model == m].residual.to_numpy()
+        assert len(v) == 200 * (len(resid) // 400)
+    intervals = models.metric_intervals_of(out["metrics"]).toPandas()
+    for _, r in intervals.iterrows():
+        vals = met[met.model == r.model][r.statistic].dropna().to_numpy()
+        assert (r.lower, r.upper) == pytest.approx(tuple(np.percentile(vals, [2.5, 97.5])), rel=1e-12)
