@@ -356,3 +356,13 @@ SELECT Ticker, Date, field, value, ingest_seq FROM latest"""
 LATEST_KNOWN_VALUES_SQL = f"""WITH {OBS_CTE}
 SELECT Ticker, field, Date AS value_date, value FROM obs WHERE value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY Ticker, field ORDER BY Date DESC, ingest_seq DESC) = 1"""
+
+# ----------------------------------------------------------------- seeded hold-out split
+
+_SPLIT_HASH = "('0x' || substr(md5(concat_ws('|', 'split', '42', CAST(Date AS VARCHAR), Ticker)), 1, 15))::BIGINT"
+
+RETURN_SPLIT_SQL = f"""WITH t AS ({RETURN_TRAINING_TABLE_SQL}),
+h AS (SELECT Date, Ticker, {_SPLIT_HASH} AS u, count(*) OVER () AS n FROM t)
+SELECT Date, Ticker,
+  row_number() OVER (ORDER BY u, Date, Ticker) <= ceil(0.2 * n) AS is_test
+FROM h"""

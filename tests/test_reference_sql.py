@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelrank.plans import history, linear_jobs
+from panelrank.plans import history, linear_jobs, models
 from panelrank.plans import reference_sql as R
 
 from helpers import assert_same_rows, sql_rows
@@ -48,6 +48,7 @@ CASES = [
     (linear_jobs.snapshot_job, R.SNAPSHOT_SQL),
     (linear_jobs.snapshot_feature_job, R.SNAPSHOT_FEATURES_SQL),
     (linear_jobs.snapshot_momentum_job, R.SNAPSHOT_MOMENTUM_SQL),
+    (models.split_job, R.RETURN_SPLIT_SQL),
 ]
 
 
