@@ -74,20 +74,20 @@ def interpolate_linear(
     out = df.withColumn(pos, F.row_number().over(up))
     helpers: dict[str, Column] = {}
     for i, c in enumerate(columns):
-        known_pos = F.when(F.col(c).isNotNull(), F.col(pos))
-        helpers[f"__a{i}"] = F.last(c, ignorenulls=True).over(up_run)
-        helpers[f"__i{i}"] = F.last(known_pos, ignorenulls=True).over(up_run)
-        helpers[f"__b{i}"] = F.last(c, ignorenulls=True).over(down_run)
-        helpers[f"__j{i}"] = F.last(known_pos, ignorenulls=True).over(down_run)
+        # The nearest known (position, value) on each side, one window function per side.
+        known = F.when(F.col(c).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(c).alias("v")))
+        helpers[f"__prev{i}"] = F.last(known, ignorenulls=True).over(up_run)
+        helpers[f"__next{i}"] = F.last(known, ignorenulls=True).over(down_run)
     out = out.withColumns(helpers)
     filled: dict[str, Column] = {}
     for i, c in enumerate(columns):
-        a, ia, b, jb = (F.col(f"__{x}{i}") for x in "aibj")
+        prev, nxt = F.col(f"__prev{i}"), F.col(f"__next{i}")
+        a, ia, b, jb = prev["v"], prev["p"], nxt["v"], nxt["p"]
         t = F.col(pos)
         filled[c] = (
             F.when(F.col(c).isNotNull(), F.col(c))
-            .when(a.isNull(), F.lit(None))
-            .when(b.isNull(), a)
+            .when(prev.isNull(), F.lit(None))
+            .when(nxt.isNull(), a)
             .otherwise(a + (b - a) * (t - ia) / (jb - ia))
         )
     return out.withColumns(filled).select(*df.columns)
