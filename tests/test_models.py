@@ -17,7 +17,7 @@ from panelrank.operators.bootstrap import (
     replicate_ols,
     weighted_training_rows,
 )
-from panelrank.operators.ensemble import ForestEnsemble, ForestEnsembleModel, ForestSettings
+from panelrank.operators.ensemble import ForestEnsemble, ForestEnsembleModel, ForestSettings, assemble
 from panelrank.operators.sampling import bootstrap_weights, split_train_test
 from panelrank.operators.tuning import FULL_GRID, distinct_candidates, tune_forest
 
@@ -113,6 +113,23 @@ def test_ensemble_members_differ_and_round_trip(spark, panel, tmp_path):
         ForestEnsembleModel.load(str(tmp_path / "missing"))
 
 
+def test_ensemble_members_are_tree_blocks(spark, panel):
+    settings = ForestSettings(num_trees=4, max_depth=4, min_leaf=2, max_features="all")
+    model = ForestEnsemble(["a", "b", "c"], "y", settings, members=3, seed=11).fit(panel)
+    trees = model.forest.trees
+    assert len(trees) == 12
+    # Brute force: each member's prediction is the mean of its own four trees.
+    data = assemble(panel, ["a", "b", "c"])
+    for i, tree in enumerate(trees):
+        data = tree.copy().setPredictionCol(f"t{i}").transform(data)
+    pdf = model.transform(data.drop("__features"), "p").toPandas()
+    members = [pdf[[f"t{j}" for j in range(4 * i, 4 * i + 4)]].mean(axis=1) for i in range(3)]
+    assert np.allclose(pdf["p"], sum(members) / 3, rtol=1e-12, atol=1e-12)
+    # With one member the per-member rule must agree with MLlib's own forest importances.
+    single = ForestEnsemble(["a", "b", "c"], "y", settings, members=1, seed=11).fit(panel)
+    assert np.allclose(single.member_importances()[0], single.forest.featureImportances.toArray(), atol=1e-12)
+
+
 def test_forest_beats_mean_on_planted_signal(spark, panel):
     split = split_train_test(panel, 0.2, 42)
     train, test = split.filter(~F.col("is_test")), split.filter("is_test")
