@@ -6,6 +6,11 @@ the table is range-partitioned on the sort keys, each partition is sorted on
 its own, and a partition's first position is the running total of the row
 counts of the partitions before it (one small aggregate with one row per
 partition).
+
+The tagged rows are checkpointed before they are counted and placed: range
+partitioning samples its input to pick bounds, so two evaluations of the same
+plan may cut the rows differently, and partition-local numbering is only
+consistent when both uses read one materialised copy.
 """
 
 from __future__ import annotations
@@ -22,11 +27,15 @@ def row_positions(df: DataFrame, order: list[Column], out: str = "position", par
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     rid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("__rid", rid).withColumns(
-        {
-            "__part": F.shiftright(F.col("__rid"), ID_BITS),
-            "__local": F.col("__rid").bitwiseAND(F.lit((1 << ID_BITS) - 1)),
-        }
+    tagged = (
+        ranged.withColumn("__rid", rid)
+        .withColumns(
+            {
+                "__part": F.shiftright(F.col("__rid"), ID_BITS),
+                "__local": F.col("__rid").bitwiseAND(F.lit((1 << ID_BITS) - 1)),
+            }
+        )
+        .checkpoint()
     )
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -40,15 +40,27 @@ from panelrank.sources.tables import (
 # ---------------------------------------------------------------- training tables
 
 
+def clean_input(spark: SparkSession, data_dir: str, materialize: bool) -> DataFrame:
+    """The clean panel, checkpointed when materialising.
+
+    The training tables read the clean panel twice (per-security windows and
+    per-date statistics joined back), so a materialised clean panel keeps the
+    raw panel's deduplication and interpolation from being computed again for
+    each branch.
+    """
+    clean = clean_panel_frame(spark, data_dir)
+    return clean.checkpoint() if materialize else clean
+
+
 def return_training_frame(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
     """The return model's training table; checkpointed, since models read it many times."""
-    df = return_training_table(clean_panel_frame(spark, data_dir))
+    df = return_training_table(clean_input(spark, data_dir, materialize))
     return df.checkpoint() if materialize else df
 
 
 def eps_training_frame(spark: SparkSession, data_dir: str, materialize: bool = True) -> DataFrame:
     """The earnings model's training table; checkpointed like the return table."""
-    df = eps_training_table(clean_panel_frame(spark, data_dir))
+    df = eps_training_table(clean_input(spark, data_dir, materialize))
     return df.checkpoint() if materialize else df
 
 

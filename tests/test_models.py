@@ -181,3 +181,14 @@ def test_baseline_bootstrap_report_is_exact_given_written_tables(spark, small_di
     for _, r in intervals.iterrows():
         vals = met[met.model == r.model][r.statistic].dropna().to_numpy()
         assert (r.lower, r.upper) == pytest.approx(tuple(np.percentile(vals, [2.5, 97.5])), rel=1e-12)
+
+
+def test_model_split_is_exact_on_the_largest_tables(spark):
+    from conftest import data_root
+
+    from panelrank.plans import models
+
+    split = models.split_table(spark, f"{data_root()}/sf0.1")
+    n = split.count()
+    assert split.filter("is_test").count() == math.ceil(0.2 * n)
+    assert split.select(*models.KEYS).distinct().count() == n

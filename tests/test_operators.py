@@ -15,6 +15,7 @@ from panelrank.operators.diagnostics import auto_bin_count, calibration_line, re
 from panelrank.operators.linear import SingularDesignError, fit_ols
 from panelrank.operators.metrics import percentile_interval, regression_metrics
 from panelrank.operators.ordering import row_positions
+from panelrank.operators.sampling import split_train_test
 from panelrank.operators.timeseries import forward_value, momentum
 from panelrank.operators.winsorize import winsorize
 from panelrank.plans.training import labelled_returns
@@ -230,3 +231,18 @@ def test_distributed_percentiles_match_exact(spark):
         assert dist[m] == pytest.approx(exact[m], rel=1e-12)
     one = distributed_percentile_interval(spark.createDataFrame([(float(v),) for v in [1, 2, 3, 4, 5]], "v double"), "v").first()
     assert (one.lower, one.upper) == pytest.approx((1.1, 4.9))
+
+
+def test_row_positions_and_split_are_exact_over_a_recomputed_plan(spark):
+    # A plan with a shuffle under it is evaluated once per use unless materialised; the
+    # numbering must not depend on how each evaluation cuts the ranges.
+    base = spark.range(0, 40000).select(
+        (F.col("id") % 997).cast("string").alias("k"), F.col("id").alias("v"), (F.col("id") % 13).alias("g")
+    )
+    sizes = base.groupBy("g").agg(F.count(F.lit(1)).alias("size"))
+    df = base.join(sizes, on="g").select("k", "v").checkpoint()
+    out = row_positions(df, [F.col("k"), F.col("v")], partitions=8)
+    stats = out.agg(F.count(F.lit(1)), F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(stats) == (40000, 40000, 1, 40000)
+    split = split_train_test(df, 0.2, 42, keys=["k", "v"]).checkpoint()
+    assert split.filter("is_test").count() == 8000
