@@ -140,3 +140,28 @@ def null_audit(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.filter(F.col("missing") > 0).select(
         "column_name", F.col("missing").cast("bigint").alias("missing")
     )
+
+
+def coverage_by_group(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
+    """Per group and column: rows, rows with a value, and their ratio.
+
+    One partially aggregated ``groupBy`` counts every column at once; the wide
+    result (one row per group) is then turned into (group, field) rows.
+    """
+    counts = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("securities"), *[F.count(c).alias(f"__n{i}") for i, c in enumerate(columns)]
+    )
+    long = counts.select(
+        *by,
+        "securities",
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("field"), F.col(f"__n{i}").alias("delivered")) for i, c in enumerate(columns)])
+        ).alias("__c"),
+    )
+    return long.select(
+        *by,
+        F.col("__c.field").alias("field"),
+        F.col("securities").cast("bigint").alias("securities"),
+        F.col("__c.delivered").cast("bigint").alias("delivered"),
+        (F.col("__c.delivered") / F.col("securities")).alias("coverage"),
+    )

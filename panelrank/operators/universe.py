@@ -62,6 +62,32 @@ def members_by_year(
     )
 
 
+def membership_turnover(members: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Per year, members on the year's list and how many joined or left since the year before.
+
+    ``members`` holds (year, Ticker) lists such as ``members_by_year`` gives.
+    Each list is compared with the previous year's by one full outer join on
+    (year, Ticker) against the lists shifted a year forward, then counted per
+    year.  Every year from ``first_year + 1`` to ``last_year`` gets a row, with
+    zeros when a list is empty.
+    """
+    now = members.select("year", S.TICKER, F.lit(True).alias("__now"))
+    before = members.select((F.col("year") + 1).alias("year"), S.TICKER, F.lit(True).alias("__before"))
+    paired = now.join(before, on=["year", S.TICKER], how="full_outer").filter(
+        F.col("year").between(first_year + 1, last_year)
+    )
+    is_now, was_before = F.col("__now").isNotNull(), F.col("__before").isNotNull()
+    counts = paired.groupBy("year").agg(
+        F.count_if(is_now).alias("members"),
+        F.count_if(is_now & ~was_before).alias("added"),
+        F.count_if(was_before & ~is_now).alias("removed"),
+    )
+    years = members.sparkSession.range(first_year + 1, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    return years.join(counts, on="year", how="left").select(
+        "year", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("members", "added", "removed")]
+    )
+
+
 def watchlist_tickers(lines: DataFrame, column: str = "line") -> DataFrame:
     """Distinct vendor tickers from watchlist text lines; blank lines are skipped."""
     return lines.select(qualified_symbol(column).alias(S.TICKER)).filter(F.col(S.TICKER).isNotNull()).distinct()

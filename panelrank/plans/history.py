@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelrank import schema as S
 from panelrank.operators.cleaning import (
+    coverage_by_group,
     dedupe_keep_last,
     drop_incomplete,
     impute_global_mean,
@@ -31,7 +32,7 @@ from panelrank.operators.feed import (
 )
 from panelrank.operators.ordering import row_positions
 from panelrank.operators.timeseries import forward_return, forward_value, momentum, period_return
-from panelrank.operators.universe import members_as_of, members_by_year, normalize_tickers
+from panelrank.operators.universe import members_as_of, members_by_year, membership_turnover, normalize_tickers
 from panelrank.operators.winsorize import winsorize
 from panelrank.plans.panel import clean_panel
 from panelrank.plans.snapshot import DEFAULT_SNAPSHOT_DATE
@@ -79,6 +80,15 @@ def raw_panel_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_audit(read_raw_panel(spark, data_dir), S.PANEL_FIELDS)
 
 
+def raw_panel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed quality before any filling: per date and field, the share of securities with a value.
+
+    Counts the most recent delivery per (Date, Ticker), so a revision to a
+    missing value counts as missing; NaN and infinities are missing.
+    """
+    return coverage_by_group(deduplicated_raw_panel(spark, data_dir), S.PANEL_FIELDS, [S.DATE])
+
+
 def raw_panel_date_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each field of the deduplicated raw panel standardised within its date."""
     z = zscore_by_group(deduplicated_raw_panel(spark, data_dir), S.PANEL_FIELDS, [S.DATE])
@@ -211,6 +221,22 @@ def index_members_by_year(
     return members_by_year(read_membership(spark, data_dir), index_name, first_year, last_year)
 
 
+def index_turnover(
+    spark: SparkSession,
+    data_dir: str,
+    index_name: str = S.DEFAULT_INDEX,
+    first_year: int = HISTORY_FIRST_YEAR,
+    last_year: int = HISTORY_LAST_YEAR,
+) -> DataFrame:
+    """Per year, the index's 5 January members and how many were added or removed since the year before.
+
+    A panel built from today's members misses every security counted as
+    removed here; the counts size that survivorship bias.
+    """
+    members = members_by_year(read_membership(spark, data_dir), index_name, first_year, last_year)
+    return membership_turnover(members, first_year, last_year)
+
+
 # ---------------------------------------------------------------- vendor feed
 
 

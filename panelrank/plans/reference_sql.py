@@ -111,6 +111,13 @@ RAW_PANEL_NULL_AUDIT_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     for f in PANEL
 ) + "\n) WHERE missing > 0"
 
+RAW_PANEL_COVERAGE_SQL = f"""WITH {DEDUP_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT Date, '{c}' AS field, count(*) AS securities, count({c}) AS delivered, "
+    f"count({c}) / count(*) AS coverage FROM dedup GROUP BY Date"
+    for c in PANEL
+)
+
 RAW_PANEL_DATE_ZSCORES_SQL = f"""WITH {DEDUP_CTE}
 SELECT Date, Ticker, {", ".join(f"{_z(f)} AS {f}Norm" for f in PANEL)}
 FROM dedup"""
@@ -221,6 +228,16 @@ WHERE index_name = 'LCX Index'
   AND valid_from <= make_date(y.year, 1, 5)
   AND (valid_to IS NULL OR make_date(y.year, 1, 5) < valid_to)"""
 
+INDEX_TURNOVER_SQL = f"""WITH m AS ({INDEX_MEMBERS_BY_YEAR_SQL}),
+y AS (SELECT CAST(range AS INTEGER) AS year FROM range(2011, 2021))
+SELECT y.year,
+  (SELECT count(*) FROM m WHERE m.year = y.year) AS members,
+  (SELECT count(*) FROM m a WHERE a.year = y.year
+     AND NOT EXISTS (SELECT 1 FROM m b WHERE b.year = y.year - 1 AND b.Ticker = a.Ticker)) AS added,
+  (SELECT count(*) FROM m b WHERE b.year = y.year - 1
+     AND NOT EXISTS (SELECT 1 FROM m a WHERE a.year = y.year AND a.Ticker = b.Ticker)) AS removed
+FROM y"""
+
 # ----------------------------------------------------------------- vendor feed
 
 OBS_CTE = """obs AS (

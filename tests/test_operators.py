@@ -246,3 +246,23 @@ def test_row_positions_and_split_are_exact_over_a_recomputed_plan(spark):
     assert tuple(stats) == (40000, 40000, 1, 40000)
     split = split_train_test(df, 0.2, 42, keys=["k", "v"]).checkpoint()
     assert split.filter("is_test").count() == 8000
+
+
+def test_membership_turnover_counts_joins_and_leaves(spark):
+    from panelrank.operators.universe import membership_turnover
+
+    rows = [(2010, "A"), (2010, "B"), (2011, "B"), (2011, "C"), (2011, "D"), (2013, "D")]
+    members = spark.createDataFrame(rows, "year int, Ticker string")
+    got = sorted(tuple(r) for r in membership_turnover(members, 2010, 2013).collect())
+    # 2012 has an empty list: everyone from 2011 left, and 2013 re-adds D.
+    assert got == [(2011, 3, 2, 1), (2012, 0, 0, 3), (2013, 1, 1, 0)]
+
+
+def test_coverage_by_group(spark):
+    from panelrank.operators.cleaning import coverage_by_group
+
+    df = spark.createDataFrame(
+        [("d1", 1.0, None), ("d1", None, None), ("d1", 2.0, 5.0), ("d2", None, 1.0)], "Date string, a double, b double"
+    )
+    got = sorted(tuple(r) for r in coverage_by_group(df, ["a", "b"], ["Date"]).collect())
+    assert got == [("d1", "a", 3, 2, 2 / 3), ("d1", "b", 3, 1, 1 / 3), ("d2", "a", 1, 0, 0.0), ("d2", "b", 1, 1, 1.0)]

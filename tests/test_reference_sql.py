@@ -13,6 +13,7 @@ CASES = [
     (history.date_mean_imputed_raw_panel, R.DATE_MEAN_IMPUTED_RAW_PANEL_SQL),
     (history.complete_raw_rows, R.COMPLETE_RAW_ROWS_SQL),
     (history.raw_panel_null_audit, R.RAW_PANEL_NULL_AUDIT_SQL),
+    (history.raw_panel_coverage, R.RAW_PANEL_COVERAGE_SQL),
     (history.raw_panel_date_zscores, R.RAW_PANEL_DATE_ZSCORES_SQL),
     (history.winsorized_pe_ratio, R.WINSORIZED_PE_RATIO_SQL),
     (history.raw_period_returns, R.RAW_PERIOD_RETURNS_SQL),
@@ -30,6 +31,7 @@ CASES = [
     (history.normalized_membership, R.NORMALIZED_MEMBERSHIP_SQL),
     (history.index_members, R.INDEX_MEMBERS_SQL),
     (history.index_members_by_year, R.INDEX_MEMBERS_BY_YEAR_SQL),
+    (history.index_turnover, R.INDEX_TURNOVER_SQL),
     (history.widened_feed, R.WIDENED_FEED_SQL),
     (history.yearly_feed, R.YEARLY_FEED_SQL),
     (history.history_extract, R.HISTORY_EXTRACT_SQL),
