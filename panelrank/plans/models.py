@@ -40,6 +40,7 @@ from panelrank.operators.diagnostics import (
 from panelrank.operators.ensemble import ForestEnsemble, ForestEnsembleModel, ForestSettings
 from panelrank.operators.linear import fit_ols, mean_label
 from panelrank.operators.metrics import distributed_percentile_interval, percentile_interval, regression_metrics
+from panelrank.operators.ordering import row_positions
 from panelrank.operators.sampling import bootstrap_weights, split_train_test
 from panelrank.operators.tuning import FULL_GRID, TunedSettings, tune_forest, tuned_frame
 from panelrank.plans.linear_jobs import eps_training_frame, return_training_frame, snapshot_feature_job
@@ -342,6 +343,27 @@ def score_snapshot(
     return spark.read.parquet(out).orderBy(F.col("Score").desc(), F.col(S.TICKER).asc())
 
 
+def rank_snapshot_forest(spark: SparkSession, data_dir: str, return_model_path: str | None = None) -> DataFrame:
+    """Rank snapshot securities by the saved return ensemble's score alone, highest first.
+
+    Without a model path the return model is first trained (quick grid) into a
+    fresh folder.  Rank 1 is the highest score; ties go to the lower Ticker.
+    Ranks are numbered by a distributed sort, not a single-partition window.
+    """
+    if return_model_path is None:
+        d = work_path(spark, "return_model")
+        train_return_model(spark, data_dir, out_dir=d, grid=QUICK_GRID)
+        return_model_path = f"{d}/model"
+    if not path_exists(spark, return_model_path):
+        raise FileNotFoundError(f"model not found: {return_model_path}")
+    model = ForestEnsembleModel.load(return_model_path)
+    feats = snapshot_feature_job(spark, data_dir).checkpoint()
+    check_no_empty_column(feats, S.SNAPSHOT_FIELDS)
+    scored = model.transform(feats.select(S.TICKER, *model.features), out="Score")
+    ranked = row_positions(scored, [F.col("Score").desc(), F.col(S.TICKER).asc()], out="rank")
+    return ranked.select(S.TICKER, "Score", F.col("rank").cast("int"))
+
+
 # ---------------------------------------------------------------- bootstrap
 
 

@@ -192,3 +192,28 @@ def test_model_split_is_exact_on_the_largest_tables(spark):
     n = split.count()
     assert split.filter("is_test").count() == math.ceil(0.2 * n)
     assert split.select(*models.KEYS).distinct().count() == n
+
+
+def test_forest_ranking_of_the_snapshot(spark, small_dir, tmp_path):
+    from panelrank.plans import models
+    from panelrank.plans.linear_jobs import snapshot_feature_job
+
+    split = models.split_table(spark, small_dir)
+    settings = ForestSettings(num_trees=5, max_depth=4, min_leaf=2, max_features="all")
+    model = ForestEnsemble(models.RETURN_MODEL.features, models.RETURN_MODEL.label, settings, members=2).fit(
+        models.train_rows(split)
+    )
+    path = str(tmp_path / "ret")
+    model.save(path)
+    got = models.rank_snapshot_forest(spark, small_dir, return_model_path=path).toPandas()
+    # Brute force: score with the fitted forest directly, then sort on the driver (small data).
+    feats = assemble(snapshot_feature_job(spark, small_dir), models.RETURN_MODEL.features)
+    direct = model.forest.transform(feats).select("Ticker", "prediction").toPandas()
+    direct = direct.sort_values(["prediction", "Ticker"], ascending=[False, True]).reset_index(drop=True)
+    assert list(got.columns) == ["Ticker", "Score", "rank"]
+    got = got.sort_values("rank").reset_index(drop=True)
+    assert list(got["rank"]) == list(range(1, len(direct) + 1))
+    assert list(got["Ticker"]) == list(direct["Ticker"])
+    assert np.allclose(got["Score"], direct["prediction"], rtol=1e-12)
+    with pytest.raises(FileNotFoundError):
+        models.rank_snapshot_forest(spark, small_dir, return_model_path=str(tmp_path / "missing"))
