@@ -45,3 +45,12 @@ def row_positions(df: DataFrame, order: list[Column], out: str = "position", par
     return placed.withColumn(out, F.col("__offset") + F.col("__local") + F.lit(1)).drop(
         "__rid", "__part", "__local", "__offset"
     )
+
+
+def rank_by_score(df: DataFrame, score: str = "Score", tie_break: str = "Ticker") -> DataFrame:
+    """All rows ordered by ``score`` descending, ties by ``tie_break``; no cut-off.
+
+    A global sort (range-partitioned, no single-partition step); a caller's
+    ``limit(k)`` on the result makes it a top-k report.
+    """
+    return df.orderBy(F.col(score).desc(), F.col(tie_break).asc())

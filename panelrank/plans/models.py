@@ -40,7 +40,7 @@ from panelrank.operators.diagnostics import (
 from panelrank.operators.ensemble import ForestEnsemble, ForestEnsembleModel, ForestSettings
 from panelrank.operators.linear import fit_ols, mean_label
 from panelrank.operators.metrics import distributed_percentile_interval, percentile_interval, regression_metrics
-from panelrank.operators.ordering import row_positions
+from panelrank.operators.ordering import rank_by_score, row_positions
 from panelrank.operators.sampling import bootstrap_weights, split_train_test
 from panelrank.operators.tuning import FULL_GRID, TunedSettings, tune_forest, tuned_frame
 from panelrank.plans.linear_jobs import eps_training_frame, return_training_frame, snapshot_feature_job
@@ -337,10 +337,9 @@ def score_snapshot(
     check_no_empty_column(feats, S.SNAPSHOT_FIELDS)
     cols = feats.columns
     scored = ret.transform(eps.transform(feats, out="ForwardEPS"), out="Score").select(*cols, "ForwardEPS", "Score")
-    ranked = scored.orderBy(F.col("Score").desc(), F.col(S.TICKER).asc())
     out = out or work_path(spark, "scored_snapshot")
-    ranked.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).orderBy(F.col("Score").desc(), F.col(S.TICKER).asc())
+    rank_by_score(scored, "Score", S.TICKER).write.mode("overwrite").parquet(out)
+    return rank_by_score(spark.read.parquet(out), "Score", S.TICKER)
 
 
 def rank_snapshot_forest(spark: SparkSession, data_dir: str, return_model_path: str | None = None) -> DataFrame:

@@ -266,3 +266,23 @@ def test_coverage_by_group(spark):
     )
     got = sorted(tuple(r) for r in coverage_by_group(df, ["a", "b"], ["Date"]).collect())
     assert got == [("d1", "a", 3, 2, 2 / 3), ("d1", "b", 3, 1, 1 / 3), ("d2", "a", 1, 0, 0.0), ("d2", "b", 1, 1, 1.0)]
+
+
+def test_select_features_attach_labels_and_rank(spark):
+    from panelrank.operators.design import attach_labels, feature_names, select_features
+    from panelrank.operators.ordering import rank_by_score
+
+    df = spark.createDataFrame(
+        [("2020-12-31", "A", 1.0, 2.0, 0.5, 9.0), ("2020-12-31", "B", 3.0, 4.0, 0.1, 8.0)],
+        "Date string, Ticker string, xNorm double, yNorm double, LogReturnNorm double, raw double",
+    )
+    assert feature_names(df, "LogReturnNorm") == ["xNorm", "yNorm"]
+    assert select_features(df, "LogReturnNorm").columns == ["Date", "Ticker", "xNorm", "yNorm", "LogReturnNorm"]
+    assert select_features(df, "raw", ["yNorm"]).columns == ["Date", "Ticker", "yNorm", "raw"]
+    with pytest.raises(ValueError):
+        feature_names(df, "raw", ["nope"])
+    labels = spark.createDataFrame([("2020-12-31", "B", 7.0), ("2021-12-31", "C", 1.0)], "Date string, Ticker string, y double")
+    joined = attach_labels(df.select("Date", "Ticker", "xNorm"), labels).collect()
+    assert [tuple(r) for r in joined] == [("2020-12-31", "B", 3.0, 7.0)]
+    scores = spark.createDataFrame([("B", 1.0), ("A", 1.0), ("C", 2.0), ("D", None)], "Ticker string, Score double")
+    assert [r.Ticker for r in rank_by_score(scores).collect()] == ["C", "A", "B", "D"]
