@@ -38,7 +38,7 @@ from panelrank.plans.panel import clean_panel
 from panelrank.plans.snapshot import DEFAULT_SNAPSHOT_DATE
 from panelrank.plans.training import labelled_returns
 from panelrank.session import work_path
-from panelrank.sources import files
+from panelrank.sources import files, versioned
 from panelrank.sources.tables import read_membership, read_observations, read_raw_panel
 from panelrank.functions.columns import factor_columns, log_return
 
@@ -313,17 +313,20 @@ def point_in_time_extract(
     return yearly.select(*S.PANEL_KEYS, *fields)
 
 
-def saved_raw_extract(spark: SparkSession, data_dir: str, path: str | None = None, refresh: bool = False) -> DataFrame:
-    """The saved raw extract at ``path`` if complete; otherwise build, publish and read it.
+def saved_raw_extract(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The saved raw extract at ``path`` if complete; otherwise build, save and read it.
 
-    A complete extract is returned as stored whatever is asked for, so reruns
-    never read the feed.  An incomplete one (an interrupted earlier write, with
-    no commit marker) is rebuilt.
+    ``path`` holds committed versions (see ``sources.versioned``): a complete
+    extract is returned as stored whatever is asked for, so reruns never read
+    the feed.  A version without its commit marker (an interrupted write) is
+    ignored, left in place, and the extract is rebuilt as a higher version.
     """
     path = path or work_path(spark, "raw_extract")
-    if refresh or not files.is_complete(spark, path):
-        files.publish_parquet(raw_extract(spark, data_dir), path)
-    return spark.read.parquet(path)
+    stored = versioned.read_latest(spark, path)
+    if stored is None:
+        versioned.write_version(raw_extract(spark, data_dir), path)
+        stored = versioned.read_latest(spark, path)
+    return stored
 
 
 def gather_history(

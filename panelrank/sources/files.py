@@ -1,4 +1,4 @@
-"""File-level helpers: existence checks, atomic publishing and CSV panels.
+"""File-level helpers: existence and commit checks, and CSV panels.
 
 Everything goes through the Hadoop FileSystem of the session, so the same code
 works on a local disk, HDFS or an object store.
@@ -6,8 +6,6 @@ works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,32 +31,6 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
-def publish_parquet(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet so that ``path`` appears only once it is complete.
-
-    The data is written to a staging folder next to the target and then renamed
-    into place; an interrupted run leaves only its own staging folder, never a
-    half-written target.  A target without a commit marker is an interrupted
-    earlier publish of this same table and is replaced.
-    """
-    spark = df.sparkSession
-    target = path.rstrip("/")
-    staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
-    fs, tpath = _fs_and_path(spark, target)
-    _, spath = _fs_and_path(spark, staging)
-    if fs.exists(tpath):
-        if is_complete(spark, target):
-            fs.delete(spath, True)
-            raise FileExistsError(f"{target} already holds a complete table")
-        fs.delete(tpath, True)
-    parent = tpath.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(spath, tpath):
-        raise OSError(f"could not move {staging} to {target}")
-
-
 def read_csv_panel(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a header under an explicit schema.
 

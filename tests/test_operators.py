@@ -286,3 +286,20 @@ def test_select_features_attach_labels_and_rank(spark):
     assert [tuple(r) for r in joined] == [("2020-12-31", "B", 3.0, 7.0)]
     scores = spark.createDataFrame([("B", 1.0), ("A", 1.0), ("C", 2.0), ("D", None)], "Ticker string, Score double")
     assert [r.Ticker for r in rank_by_score(scores).collect()] == ["C", "A", "B", "D"]
+
+
+def test_saved_extract_is_reused_and_never_removed(spark, small_dir, tmp_path):
+    from panelrank.plans.history import saved_raw_extract
+
+    path = str(tmp_path / "extract")
+    first = sorted(map(tuple, saved_raw_extract(spark, small_dir, path).collect()))
+    # A second run must not read the feed at all: point it at a folder with no tables.
+    again = sorted(map(tuple, saved_raw_extract(spark, str(tmp_path / "no_tables"), path).collect()))
+    assert first == again and len(first) > 0
+    # An interrupted earlier write (no commit marker) is ignored and left in place.
+    partial = tmp_path / "partial" / "v000000000-0badc0de"
+    partial.mkdir(parents=True)
+    (partial / "part-0.parquet").write_bytes(b"")
+    rebuilt = sorted(map(tuple, saved_raw_extract(spark, small_dir, str(tmp_path / "partial")).collect()))
+    assert rebuilt == first
+    assert (partial / "part-0.parquet").exists()
