@@ -70,25 +70,28 @@ def percentile_interval(
     )
 
 
-def distributed_percentile_interval(
+# A group of up to this many values is interpolated by Spark's in-memory ``percentile``
+# (one task buffers the group); larger groups go through a distributed sort.
+IN_MEMORY_PERCENTILE_ROWS = 1_000_000
+
+
+def distributed_percentiles(
     df: DataFrame,
     value: str,
+    levels: dict[str, float],
     by: list[str] | None = None,
-    level: float = 0.95,
 ) -> DataFrame:
     """Exact percentiles (linear at rank q(n-1)) without holding a group in one task.
 
-    For groups far too large for ``percentile``'s in-memory buffer (pooled
-    bootstrap residuals): the rows are sorted once with range partitioning,
-    each row learns its position within its group, and only the (at most four)
-    rows at the neighbouring ranks of each percentile are kept and
-    interpolated.  The per-group counts are one small aggregate.
+    For groups far too large for ``percentile``'s in-memory buffer: the rows
+    are sorted once with range partitioning, each row learns its position
+    within its group, and only the rows at the two neighbouring ranks of each
+    level are kept and interpolated.  The per-group counts are one small
+    aggregate.  Returns the group keys and one column per named level.
     """
     from panelrank.operators.ordering import row_positions
 
     by = by or []
-    tail = (1.0 - level) / 2.0
-    qs = {"lower": tail, "upper": 1.0 - tail}
     vals = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"))
     if not by:
         vals = vals.withColumn("__g", F.lit(0))
@@ -99,22 +102,55 @@ def distributed_percentile_interval(
     stats = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
     within = ranked.join(stats, on=keys, how="inner").withColumn("__r", F.col("__pos") - F.col("__first"))
     picks = []
-    for name, q in qs.items():
+    near = F.lit(False)
+    for name, q in levels.items():
         rank = F.lit(q) * (F.col("__n") - F.lit(1))
         lo, hi = F.floor(rank), F.ceil(rank)
-        frac = rank - lo
         picks += [
             F.max(F.when(F.col("__r") == lo, F.col("__v"))).alias(f"__{name}_lo"),
             F.max(F.when(F.col("__r") == hi, F.col("__v"))).alias(f"__{name}_hi"),
-            F.max(frac).alias(f"__{name}_f"),
+            F.max(rank - lo).alias(f"__{name}_f"),
         ]
-    near = F.lit(False)
-    for q in qs.values():
-        rank = F.lit(q) * (F.col("__n") - F.lit(1))
-        near = near | (F.col("__r") == F.floor(rank)) | (F.col("__r") == F.ceil(rank))
+        near = near | (F.col("__r") == lo) | (F.col("__r") == hi)
     agg = within.filter(near).groupBy(*keys).agg(*picks)
     out = [
         (F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
-        for n in qs
+        for n in levels
     ]
     return agg.select(*by, *out)
+
+
+def exact_percentiles(
+    df: DataFrame,
+    value: str,
+    levels: dict[str, float],
+    by: list[str] | None = None,
+    max_rows_in_memory: int = IN_MEMORY_PERCENTILE_ROWS,
+) -> DataFrame:
+    """Exact percentiles per group, in memory for small groups and by a distributed sort beyond.
+
+    The largest group's size is measured first (one small aggregate); only
+    when every group fits ``max_rows_in_memory`` is Spark's ``percentile``
+    used, since it buffers a whole group in one task.
+    """
+    by = by or []
+    present = df.filter(F.col(value).isNotNull())
+    sizes = present.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    largest = sizes.agg(F.max("__n")).first()[0] or 0
+    if largest > max_rows_in_memory:
+        return distributed_percentiles(df, value, levels, by)
+    q = F.percentile(F.col(value), F.array(*[F.lit(v) for v in levels.values()]))
+    return present.groupBy(*by).agg(q.alias("__q")).select(
+        *by, *[F.col("__q")[i].alias(n) for i, n in enumerate(levels)]
+    )
+
+
+def distributed_percentile_interval(
+    df: DataFrame,
+    value: str,
+    by: list[str] | None = None,
+    level: float = 0.95,
+) -> DataFrame:
+    """Exact 2.5th/97.5th (for a 95% level) percentiles by a distributed sort (``lower``, ``upper``)."""
+    tail = (1.0 - level) / 2.0
+    return distributed_percentiles(df, value, {"lower": tail, "upper": 1.0 - tail}, by)

@@ -1,9 +1,9 @@
 """Winsorising: clip columns to whole-table quantiles.
 
-The bounds of every column come from one aggregate.  The exact mode uses
-``percentile`` (linear interpolation at rank q(n-1)), whose buffer holds the
-distinct values of a column; for inputs too large for that, the approximate
-mode uses ``percentile_approx`` with a rank error of at most ``n / accuracy``.
+The exact mode interpolates linearly at rank q(n-1): with ``percentile`` when
+every column fits one task's memory, otherwise by a distributed sort (see
+``metrics.exact_percentiles``).  The approximate mode uses
+``percentile_approx`` with a rank error of at most ``n / accuracy``.
 Bounds are brought to the driver (two numbers per column) and applied as
 literals, so the rows are never joined or shuffled.
 """
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelrank.operators.metrics import exact_percentiles
+
 
 def quantile_bounds(
     df: DataFrame,
@@ -22,17 +24,23 @@ def quantile_bounds(
     approximate: bool = False,
     accuracy: int = 10000,
 ) -> dict[str, tuple[float | None, float | None]]:
-    levels = F.array(F.lit(lower), F.lit(upper))
+    """Per column, the (lower, upper) quantiles; (None, None) for a column with no values.
+
+    Exact bounds are interpolated percentiles computed on the columns stacked
+    into (column, value) rows, so one aggregate (or, for columns too long for
+    one task's memory, one distributed sort) serves every column.
+    """
     if approximate:
-        aggs = [F.percentile_approx(c, levels, accuracy).alias(c) for c in columns]
-    else:
-        aggs = [F.percentile(c, levels).alias(c) for c in columns]
-    row = df.agg(*aggs).first()
-    out = {}
-    for c in columns:
-        b = row[c]
-        out[c] = (b[0], b[1]) if b else (None, None)
-    return out
+        levels = F.array(F.lit(lower), F.lit(upper))
+        row = df.agg(*[F.percentile_approx(c, levels, accuracy).alias(c) for c in columns]).first()
+        return {c: (row[c][0], row[c][1]) if row[c] else (None, None) for c in columns}
+    long = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns]))
+        .alias("__c")
+    ).select("__c.column", "__c.value")
+    rows = exact_percentiles(long, "value", {"lo": lower, "hi": upper}, by=["column"]).collect()
+    found = {r["column"]: (r["lo"], r["hi"]) for r in rows}
+    return {c: found.get(c, (None, None)) for c in columns}
 
 
 def clip_to_bounds(df: DataFrame, bounds: dict[str, tuple[float | None, float | None]]) -> DataFrame:

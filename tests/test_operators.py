@@ -303,3 +303,23 @@ def test_saved_extract_is_reused_and_never_removed(spark, small_dir, tmp_path):
     rebuilt = sorted(map(tuple, saved_raw_extract(spark, small_dir, str(tmp_path / "partial")).collect()))
     assert rebuilt == first
     assert (partial / "part-0.parquet").exists()
+
+
+def test_exact_percentiles_agree_in_memory_and_by_sort(spark):
+    from panelrank.operators.metrics import exact_percentiles
+    from panelrank.operators.winsorize import quantile_bounds
+
+    rng = np.random.default_rng(5)
+    rows = [(("a", "b")[i % 2], float(v) if i % 7 else None) for i, v in enumerate(rng.normal(size=3001))]
+    df = spark.createDataFrame(rows, "g string, x double")
+    levels = {"p1": 0.01, "med": 0.5, "p99": 0.99}
+    small = {r.g: r for r in exact_percentiles(df, "x", levels, by=["g"]).collect()}
+    big = {r.g: r for r in exact_percentiles(df, "x", levels, by=["g"], max_rows_in_memory=0).collect()}
+    for g in ("a", "b"):
+        vals = np.array([x for k, x in rows if k == g and x is not None])
+        for name, q in levels.items():
+            want = float(np.percentile(vals, 100 * q))
+            assert small[g][name] == pytest.approx(want, rel=1e-12)
+            assert big[g][name] == pytest.approx(want, rel=1e-12)
+    wide = spark.createDataFrame([(1.0, None), (2.0, None), (4.0, None)], "u double, w double")
+    assert quantile_bounds(wide, ["u", "w"], 0.25, 0.75) == {"u": (1.5, 3.0), "w": (None, None)}
