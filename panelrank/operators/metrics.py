@@ -57,11 +57,9 @@ def percentile_interval(
     """
     by = by or []
     tail = (1.0 - level) / 2.0
-    levels = F.array(F.lit(tail), F.lit(1.0 - tail))
-    if approximate:
-        q = F.percentile_approx(F.col(value), levels, accuracy)
-    else:
-        q = F.percentile(F.col(value), levels)
+    if not approximate:
+        return exact_percentiles(df, value, {"lower": tail, "upper": 1.0 - tail}, by)
+    q = F.percentile_approx(F.col(value), F.array(F.lit(tail), F.lit(1.0 - tail)), accuracy)
     return (
         df.filter(F.col(value).isNotNull())
         .groupBy(*by)
