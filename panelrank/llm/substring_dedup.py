@@ -4,9 +4,10 @@ The corpus is recompressed: in every round, runs of one symbol and pairs of a
 left-hand and a right-hand symbol get one new name, which depends on nothing
 but the names joined.  Equal passages therefore have equal symbols inside,
 whatever surrounds them.  Each symbol carries the range of words that decided
-it.  A symbol that occurs once in the corpus proves that every window holding
-its whole range occurs once; only windows without such a proof are compared,
-by a 96-bit name of all their words.
+it, and the name of that range is compared across the corpus.  A range that
+occurs once proves that every window holding it occurs once; only windows
+without such a proof are compared, by a 96-bit name of all their words.  A
+third of the symbols, chosen by name, gives nearly every unique window a proof.
 
 Three steps, each written as a table: symbols that occur again give the
 candidate ranges of each document; the windows in those ranges are matched;
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +32,13 @@ from panelrank.llm.intermediate import saved
 from panelrank.llm.words import mix, sequence_names, text_chunks, word_names
 
 WINDOW = 20
-ROUNDS = 3
+ROUNDS = 2
+ONE_IN = 3  # share of the symbols that is looked up in the corpus
+BASE = 0xD1342543DE82EF95
 OUTSIDE = 1 << 40  # stands for context beyond a document's ends
 LOW = (1 << 32) - 1
 
-SYMBOLS = "name long, doc_id long, place int, first int, last int, copies int, n_words long, digest string"
+SYMBOLS = "name long, doc_id long, place int, first int, last int, copies int, digest string"
 WINDOWS = "name long, check int, doc_id long, first int, last int, known boolean"
 REWRITTEN = "doc_id long, n_removed long, kept_sha256 string"
 
@@ -95,7 +99,7 @@ def _batch(schema: str, rows: int, **columns: np.ndarray | pa.Array) -> pa.Recor
 
 
 def _symbol_rows(window: int):
-    """Rows for whole documents (with a digest), for symbols, and for stretches without symbols."""
+    """Rows for whole documents (a digest, and the word count in ``first``), symbols and stretches without any."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
@@ -106,7 +110,7 @@ def _symbol_rows(window: int):
             whole = np.array([int(d[:16], 16) for d in digests], dtype=np.uint64)
             copy = _later([whole, ids, np.arange(len(ids))])
             yield _batch(
-                SYMBOLS, len(ids), doc_id=ids, n_words=sizes, digest=digests,
+                SYMBOLS, len(ids), doc_id=ids, first=sizes, digest=digests,
                 name=np.where(copy, _private_names(ids, OUTSIDE), whole).view(np.int64), copies=np.where(copy, 2, 1),
             )
             used = np.flatnonzero(~copy & (sizes >= window))
@@ -117,13 +121,22 @@ def _symbol_rows(window: int):
     return rows
 
 
+def _range_names(words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The name of the words in each range ``[low, high)``, from running sums of a rolling hash."""
+    powers = np.cumprod(np.full(len(words), BASE, dtype=np.uint64))
+    inverses = np.cumprod(np.full(len(words), pow(BASE, -1, 1 << 64), dtype=np.uint64))
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(words * powers)))
+    return mix((sums[high] - sums[low]) * inverses[low], (high - low).astype(np.uint64))
+
+
 def _places(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, window: int) -> Iterator[pa.RecordBatch]:
     """Each usable symbol with the window starts allowed when its neighbours are unique but it is not."""
     ends = np.cumsum(sizes)
     starts = ends - sizes
     names, low, high = recompress(words, starts)
-    usable = high - low <= window
-    names, low, high = names[usable], low[usable], high[usable]
+    usable = (high - low <= window) & (mix(names, 3) % np.uint64(ONE_IN) == 0)
+    low, high = low[usable], high[usable]
+    names = _range_names(words, low, high)
     doc = np.searchsorted(ends, low, side="right")
     opens, closes = np.ones(len(doc), dtype=bool), np.ones(len(doc), dtype=bool)
     opens[1:] = closes[:-1] = doc[1:] != doc[:-1]
@@ -159,21 +172,31 @@ def _places(words: np.ndarray, ids: np.ndarray, sizes: np.ndarray, window: int)
     yield _batch(SYMBOLS, len(told), name=told.view(np.int64), copies=np.full(len(told), 2))
 
 
-def _candidate_starts(places: list[dict], size: int, window: int) -> np.ndarray:
-    """Flags the window starts that no unique symbol rules out."""
-    marks = np.zeros(size + 1, dtype=np.int64)
-    table = np.array([(p["place"], p["first"], p["last"]) for p in places], dtype=np.int64)
-    gaps, symbols = table[table[:, 0] < 0], table[table[:, 0] >= 0]
-    symbols = symbols[np.argsort(symbols[:, 0], kind="stable")]
-    head = np.ones(len(symbols), dtype=bool)
-    head[1:] = symbols[1:, 0] > symbols[:-1, 0] + 1
-    tail = np.append(head[1:], True)[: len(symbols)]
-    first = np.concatenate((gaps[:, 1], symbols[head, 1]))
-    last = np.concatenate((gaps[:, 2], symbols[tail, 2]))
+def _flat(column: pa.ListArray, *fields: str) -> tuple[np.ndarray, ...]:
+    """The row number and the named integer fields of every struct in a list column."""
+    rows = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
+    values = column.flatten()
+    return rows, *(values.field(f).to_numpy(zero_copy_only=False).astype(np.int64) for f in fields)
+
+
+def _covered(first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
+    """Flags the positions inside any of the ranges ``[first, end)``."""
+    marks = np.bincount(first, minlength=size + 1) - np.bincount(end, minlength=size + 1)
+    return np.cumsum(marks)[:size] > 0
+
+
+def _candidate_starts(places: pa.ListArray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The window starts that no unique symbol rules out, over all documents of a batch."""
+    doc, place, first, last = _flat(places, "place", "first", "last")
+    order = np.lexsort((place, doc))
+    doc, place, first, last = doc[order], place[order], first[order], last[order]
+    # Neighbouring symbols that all occur again leave the windows between the unique ones around them.
+    head = np.ones(len(doc), dtype=bool)
+    head[1:] = (doc[1:] != doc[:-1]) | (place[1:] != place[:-1] + 1) | (place[:-1] < 0)
+    tail = np.append(head[1:], True)
+    first, last = first[head] + starts[doc[head]], last[tail] + starts[doc[tail]]
     real = last >= first
-    np.add.at(marks, first[real], 1)
-    np.add.at(marks, last[real] + 1, -1)
-    return np.cumsum(marks[: size - window + 1]) > 0
+    return np.flatnonzero(_covered(first[real], last[real] + 1, size))
 
 
 def _window_rows(window: int):
@@ -182,21 +205,23 @@ def _window_rows(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            parts = []
-            for doc, (text, places) in enumerate(zip(texts, batch.column("places").to_pylist(), strict=True)):
-                words = word_names(text.split())
-                at = np.flatnonzero(_candidate_starts(places, len(words), window))
-                if len(at):
-                    names, checks = sequence_names(words, window)[at], sequence_names(mix(words, 1), window)[at]
-                    parts.append((names, checks, np.full(len(at), doc), at))
-            if not parts:
+            split = [t.split() for t in texts]
+            ends = np.cumsum([len(w) for w in split])
+            starts = np.concatenate(([0], ends[:-1]))
+            at = _candidate_starts(batch.column("places"), starts, ends[-1])
+            if len(at) == 0:
                 continue
-            names, checks, doc, at = (np.concatenate(x) for x in zip(*parts, strict=True))
-            checks = (checks >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            words = word_names([w for words in split for w in words])
+            sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(mix(words, 1))))
+            names = sequence_names(words, window)[at]
+            checks = ((sums[at + window] - sums[at]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            doc = np.searchsorted(ends, at, side="right")
             known = _later([names, checks, ids[doc], at])
+            at -= starts[doc]
+            new = ~known
             yield _batch(
-                WINDOWS, int((~known).sum()), name=names[~known].view(np.int64), check=checks[~known],
-                doc_id=ids[doc[~known]], first=at[~known], last=at[~known], known=np.zeros((~known).sum(), dtype=bool),
+                WINDOWS, int(new.sum()), name=names[new].view(np.int64), check=checks[new],
+                doc_id=ids[doc[new]], first=at[new], last=at[new], known=known[new],
             )
             doc, at = doc[known], at[known]
             head = np.ones(len(at), dtype=bool)
@@ -214,18 +239,17 @@ def _window_rows(window: int):
 def _rewrite(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            removed, digests = [], []
-            for text, spans in zip(texts, batch.column("spans").to_pylist(), strict=True):
-                words = text.split()
-                marks = np.zeros(len(words) + 1, dtype=np.int64)
-                np.add.at(marks, [s["first"] for s in spans], 1)
-                np.add.at(marks, [s["last"] + window for s in spans], -1)
-                drop = np.cumsum(marks[:-1]) > 0
-                removed.append(int(drop.sum()))
-                digests.append(sha256(b" ".join(w for w, gone in zip(words, drop, strict=True) if not gone)).hexdigest())
-            yield _batch(
-                REWRITTEN, len(texts), doc_id=batch.column("doc_id"), n_removed=np.array(removed), kept_sha256=digests
-            )
+            split = [t.split() for t in texts]
+            ends = np.cumsum([len(w) for w in split])
+            starts = np.concatenate(([0], ends[:-1]))
+            doc, first, last = _flat(batch.column("spans"), "first", "last")
+            drop = _covered(first + starts[doc], last + window + starts[doc], ends[-1])
+            digests = [
+                sha256(b" ".join(compress(words, (~drop[end - len(words) : end]).tolist()))).hexdigest()
+                for words, end in zip(split, ends, strict=True)
+            ]
+            removed = np.diff(np.concatenate(([0], np.cumsum(drop)))[np.append(starts, ends[-1])])
+            yield _batch(REWRITTEN, len(texts), doc_id=batch.column("doc_id"), n_removed=removed, kept_sha256=digests)
 
     return rows
 
@@ -250,7 +274,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     whole = (
         shared.where("digest IS NOT NULL")
         .groupBy("doc_id")
-        .agg(F.min(F.struct(F.expr("settled OR original < doc_id").alias("copied"), "digest", "n_words")).alias("w"))
+        .agg(F.min(F.struct(F.expr("settled OR original < doc_id").alias("copied"), "digest", F.col("first").alias("n_words"))).alias("w"))
         .select("doc_id", "w.*")
     )
     places = (
@@ -273,7 +297,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     gone = F.col("copied") & (F.col("n_words") >= window)
     return whole.join(rewritten, "doc_id", "left").select(
         "doc_id",
-        "n_words",
+        F.col("n_words").cast("long").alias("n_words"),
         F.when(gone, F.col("n_words")).otherwise(F.coalesce("r.n_removed", F.lit(0))).cast("long").alias("n_removed"),
         F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("r.kept_sha256", "digest")).alias("kept_sha256"),
     )
