@@ -9,9 +9,9 @@ reach the overlap needed, or when it holds only sets already in the same group.
 Which sets meet is exact too.  Two sets with Jaccard similarity t differ in at
 most (1-t)/(1+t) of their joint size.  Cutting the name range into more parts
 than that leaves at least one part equal in both, so sets that agree on a whole
-part are candidates and no link can be missed.  Candidates are gathered into
-clusters; a cluster too large for one task is cut into blocks, and every pair
-of blocks is searched by a task of its own.
+part are candidates and no link can be missed.  They meet in the star of the
+smallest document that has the part; a star too large for one task is cut into
+blocks, and every pair of blocks is searched by a task of its own.
 """
 
 from __future__ import annotations
@@ -124,9 +124,9 @@ def _set_rows(n: int):
         for batch, texts in text_chunks(batches):
             sets = [ngram_set(t, n).tobytes() for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("cluster"), pa.array(sets, pa.binary()),
+                [batch.column("doc_id"), pa.array(sets, pa.binary()),
                  pa.array([len(s) // 8 for s in sets], pa.int64())],
-                names=["doc_id", "cluster", "names", "size"],
+                names=["doc_id", "names", "size"],
             )
 
     return rows
@@ -266,28 +266,37 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     first = F.min("doc_id").over(Window.partitionBy("key", "whole"))
     met = saved(
         docs.mapInArrow(_part_rows(n, percent), PARTS)
-        .withColumn("mate", F.least("mate", first))
+        .withColumns({"near": F.col("mate"), "mate": F.least("mate", first)})
         .where("whole OR mate < doc_id")
-        .select("doc_id", "mate", "n_shingles", "whole"),
+        .select("doc_id", "near", "mate", "n_shingles", "whole"),
         "shared-parts",
     )
     sizes = met.where("whole").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     equal = met.where("whole AND mate < doc_id").select(F.col("mate").alias("a"), F.col("doc_id").alias("b"))
     # One document stands for all with the same set; the parts of the others add nothing.
-    candidates = met.where("NOT whole").select(F.col("mate").alias("a"), F.col("doc_id").alias("b")).distinct()
-    clusters = connected_components(candidates).withColumnRenamed("node", "doc_id").withColumnRenamed("component", "cluster")
-    clusters = clusters.join(equal.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    sets = saved(docs.join(clusters, "doc_id").mapInArrow(_set_rows(n), "doc_id long, cluster long, names binary, size long"), "sets")
-    blocks = sets.groupBy("cluster").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"), F.count("*").alias("n"))
+    standing = met.where("whole AND mate = doc_id").select("doc_id").distinct()
+    shared = met.where("NOT whole").select("doc_id", "near", "mate").distinct().join(standing, "doc_id", "left_semi")
+    # All sets that share a part belong to the star of the smallest document that has it,
+    # either themselves or through the smallest one of their batch.
+    direct = shared.where("mate < near OR near = doc_id").select("doc_id", F.col("mate").alias("star"))
+    steps = direct.where("star < doc_id").select(F.col("doc_id").alias("near"), "star")
+    through = shared.where("near < doc_id").select("doc_id", "near").distinct()
+    stars = through.join(steps, "near").select("doc_id", "star").union(through.select("doc_id", "near")).union(direct)
+    stars = saved(stars.where("star < doc_id").distinct(), "stars")
+    stars = stars.union(stars.select(F.col("star").alias("doc_id"), "star").distinct())
+    wanted = stars.select("doc_id").distinct()
+    sets = saved(docs.join(wanted, "doc_id").mapInArrow(_set_rows(n), "doc_id long, names binary, size long"), "sets")
+    members = stars.join(sets.select("doc_id", "size"), "doc_id")
+    blocks = members.groupBy("star").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     pairs = (
-        sets.join(blocks.where("n > 1").drop("n"), "cluster")
+        members.join(blocks, "star")
         .withColumn("block", block)
-        .withColumn("other", other)
-        .select("cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "names")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("star", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id")
+        .join(sets.select("doc_id", "names"), "doc_id")
     )
-    similar = pairs.groupBy("cluster", "i", "j").applyInPandas(_link_block(percent), "a long, b long")
+    similar = pairs.groupBy("star", "i", "j").applyInPandas(_link_block(percent), "a long, b long")
     groups = connected_components(equal.union(similar)).withColumnRenamed("node", "doc_id")
     return sizes.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
