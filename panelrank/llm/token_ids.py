@@ -11,7 +11,8 @@ from tokenizers import Tokenizer
 
 # A cut before a space is safe unless white space stands on both sides of it.
 UNSAFE = re.compile(r"\s \s")
-MOST_WORDS = 600_000  # words remembered before the memory is emptied
+MOST_WORDS = 400_000  # words remembered before the memory is emptied
+AT_ONCE = 5_000  # words in one call, whose results take far more room than their ids
 
 
 class WordEncoder:
@@ -33,10 +34,14 @@ class WordEncoder:
     def _places(self, words: list[str]) -> np.ndarray:
         new = [w for w in dict.fromkeys(words) if w not in self.place]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            encoded = [
+                np.array(e.ids, dtype=np.int32)
+                for i in range(0, len(new), AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(new[i : i + AT_ONCE], add_special_tokens=False)
+            ]
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
             self.sizes = np.concatenate((self.sizes, [len(e) for e in encoded]))
-            self.ids = np.concatenate((self.ids, np.array([i for e in encoded for i in e], dtype=np.int32)))
+            self.ids = np.concatenate((self.ids, *encoded))
         return np.array([self.place[w] for w in words], dtype=np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
