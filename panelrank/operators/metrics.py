@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelrank.operators.ordering import running_totals
+
 
 def r2_from(sse: Column, sst: Column, n: Column) -> Column:
     """1 - SSE/SST about the mean of the actuals.
@@ -68,79 +70,43 @@ def percentile_interval(
     )
 
 
-# A group of up to this many values is interpolated by Spark's in-memory ``percentile``
-# (one task buffers the group); larger groups go through a distributed sort.
-IN_MEMORY_PERCENTILE_ROWS = 1_000_000
-
-
-def distributed_percentiles(
+def exact_percentiles(
     df: DataFrame,
     value: str,
     levels: dict[str, float],
     by: list[str] | None = None,
 ) -> DataFrame:
-    """Exact percentiles (linear at rank q(n-1)) without holding a group in one task.
+    """Exact percentiles (linear at rank q(n-1)) per group, without holding a group in one task.
 
-    For groups far too large for ``percentile``'s in-memory buffer: the rows
-    are sorted once with range partitioning, each row learns its position
-    within its group, and only the rows at the two neighbouring ranks of each
-    level are kept and interpolated.  The per-group counts are one small
-    aggregate.  Returns the group keys and one column per named level.
+    Equal values are counted before any sort, so a value that fills half the
+    rows is one row.  Running totals over the sorted distinct values tell which
+    ranks a value covers, and only the values at the two neighbouring ranks of
+    each level are interpolated.  Returns the group keys and one column per
+    named level; missing values are skipped.
     """
-    from panelrank.operators.ordering import row_positions
-
-    by = by or []
-    vals = df.filter(F.col(value).isNotNull()).select(*by, F.col(value).alias("__v"))
-    if not by:
-        vals = vals.withColumn("__g", F.lit(0))
-        keys = ["__g"]
-    else:
-        keys = by
-    ranked = row_positions(vals, [F.col(k) for k in keys] + [F.col("__v")], out="__pos")
-    stats = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"), F.min("__pos").alias("__first"))
-    within = ranked.join(stats, on=keys, how="inner").withColumn("__r", F.col("__pos") - F.col("__first"))
+    keys = by or ["__all"]
+    present = df.withColumn("__all", F.lit(0)).filter(F.col(value).isNotNull())
+    counts = present.groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+    placed = running_totals(counts, [F.col(k) for k in keys] + [F.col("__v")], "__c", out="__end")
+    groups = placed.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
+        F.sum("__c").alias("__n"), F.min(F.col("__end") - F.col("__c")).alias("__before")
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)]
+    # One short row per model, column or feature of a report.
+    within = placed.join(F.broadcast(groups), on=same, how="inner")
+    end = F.col("__end") - F.col("__before")
+    start = end - F.col("__c")
     picks = []
-    near = F.lit(False)
     for name, q in levels.items():
         rank = F.lit(q) * (F.col("__n") - F.lit(1))
-        lo, hi = F.floor(rank), F.ceil(rank)
-        picks += [
-            F.max(F.when(F.col("__r") == lo, F.col("__v"))).alias(f"__{name}_lo"),
-            F.max(F.when(F.col("__r") == hi, F.col("__v"))).alias(f"__{name}_hi"),
-            F.max(rank - lo).alias(f"__{name}_f"),
-        ]
-        near = near | (F.col("__r") == lo) | (F.col("__r") == hi)
-    agg = within.filter(near).groupBy(*keys).agg(*picks)
+        for side, at in (("lo", F.floor(rank)), ("hi", F.ceil(rank))):
+            picks.append(F.max(F.when((start <= at) & (at < end), F.col("__v"))).alias(f"__{name}_{side}"))
+        picks.append(F.max(rank - F.floor(rank)).alias(f"__{name}_f"))
     out = [
         (F.col(f"__{n}_lo") + F.col(f"__{n}_f") * (F.col(f"__{n}_hi") - F.col(f"__{n}_lo"))).alias(n)
         for n in levels
     ]
-    return agg.select(*by, *out)
-
-
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    levels: dict[str, float],
-    by: list[str] | None = None,
-    max_rows_in_memory: int = IN_MEMORY_PERCENTILE_ROWS,
-) -> DataFrame:
-    """Exact percentiles per group, in memory for small groups and by a distributed sort beyond.
-
-    The largest group's size is measured first (one small aggregate); only
-    when every group fits ``max_rows_in_memory`` is Spark's ``percentile``
-    used, since it buffers a whole group in one task.
-    """
-    by = by or []
-    present = df.filter(F.col(value).isNotNull())
-    sizes = present.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
-    largest = sizes.agg(F.max("__n")).first()[0] or 0
-    if largest > max_rows_in_memory:
-        return distributed_percentiles(df, value, levels, by)
-    q = F.percentile(F.col(value), F.array(*[F.lit(v) for v in levels.values()]))
-    return present.groupBy(*by).agg(q.alias("__q")).select(
-        *by, *[F.col("__q")[i].alias(n) for i, n in enumerate(levels)]
-    )
+    return within.groupBy(*keys).agg(*picks).select(*(by or []), *out)
 
 
 def distributed_percentile_interval(
@@ -151,4 +117,4 @@ def distributed_percentile_interval(
 ) -> DataFrame:
     """Exact 2.5th/97.5th (for a 95% level) percentiles by a distributed sort (``lower``, ``upper``)."""
     tail = (1.0 - level) / 2.0
-    return distributed_percentiles(df, value, {"lower": tail, "upper": 1.0 - tail}, by)
+    return exact_percentiles(df, value, {"lower": tail, "upper": 1.0 - tail}, by)

@@ -21,30 +21,39 @@ from pyspark.sql import functions as F
 ID_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def row_positions(df: DataFrame, order: list[Column], out: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = 1-based position of each row in ``order`` (a total order)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataFrame:
+    """``df`` sorted into range partitions and materialised, with ``__part`` and ``__local`` (row in it, from 0)."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    rid = F.monotonically_increasing_id()
-    tagged = (
-        ranged.withColumn("__rid", rid)
-        .withColumns(
-            {
-                "__part": F.shiftright(F.col("__rid"), ID_BITS),
-                "__local": F.col("__rid").bitwiseAND(F.lit((1 << ID_BITS) - 1)),
-            }
-        )
-        .checkpoint()
+    tagged = ranged.withColumn("__rid", F.monotonically_increasing_id()).withColumns(
+        {
+            "__part": F.shiftright(F.col("__rid"), ID_BITS),
+            "__local": F.col("__rid").bitwiseAND(F.lit((1 << ID_BITS) - 1)),
+        }
     )
-    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    return tagged.drop("__rid").checkpoint()
+
+
+def _with_offsets(tagged: DataFrame, size: Column) -> DataFrame:
+    """Add ``__offset``: the total of ``size`` over the partitions before a row's own."""
+    sizes = tagged.groupBy("__part").agg(size.alias("__size"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     # One row per partition: a bounded table, safe to broadcast.
-    placed = tagged.join(F.broadcast(offsets), on="__part", how="inner")
-    return placed.withColumn(out, F.col("__offset") + F.col("__local") + F.lit(1)).drop(
-        "__rid", "__part", "__local", "__offset"
-    )
+    return tagged.join(F.broadcast(offsets), on="__part", how="inner")
+
+
+def row_positions(df: DataFrame, order: list[Column], out: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1-based position of each row in ``order`` (a total order)."""
+    placed = _with_offsets(_ranged(df, order, partitions), F.count(F.lit(1)))
+    return placed.withColumn(out, F.col("__offset") + F.col("__local") + F.lit(1)).drop("__part", "__local", "__offset")
+
+
+def running_totals(df: DataFrame, order: list[Column], weight: str, out: str = "total") -> DataFrame:
+    """Add ``out`` = the sum of ``weight`` over all rows up to and including each row in ``order`` (a total order)."""
+    inside = Window.partitionBy("__part").orderBy("__local")
+    placed = _with_offsets(_ranged(df, order, None), F.sum(weight))
+    return placed.withColumn(out, F.col("__offset") + F.sum(weight).over(inside)).drop("__part", "__local", "__offset")
 
 
 def rank_by_score(df: DataFrame, score: str = "Score", tie_break: str = "Ticker") -> DataFrame:

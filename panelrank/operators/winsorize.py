@@ -1,8 +1,7 @@
 """Winsorising: clip columns to whole-table quantiles.
 
-The exact mode interpolates linearly at rank q(n-1): with ``percentile`` when
-every column fits one task's memory, otherwise by a distributed sort (see
-``metrics.exact_percentiles``).  The approximate mode uses
+The exact mode interpolates linearly at rank q(n-1) over a distributed sort
+(see ``metrics.exact_percentiles``).  The approximate mode uses
 ``percentile_approx`` with a rank error of at most ``n / accuracy``.
 Bounds are brought to the driver (two numbers per column) and applied as
 literals, so the rows are never joined or shuffled.

@@ -23,6 +23,7 @@ from panelrank.operators.ordering import row_positions
 from panelrank.operators.universe import drop_failed, watchlist_tickers
 from panelrank.plans.history import clean_panel_frame
 from panelrank.plans.snapshot import (
+    check_no_empty_column,
     DEFAULT_SNAPSHOT_DATE,
     build_snapshot,
     snapshot_features,
@@ -175,6 +176,12 @@ def snapshot_feature_job(spark: SparkSession, data_dir: str, on: dt.date = DEFAU
     return snapshot_features(snapshot_job(spark, data_dir, on))
 
 
+def complete_snapshot_features(snapshot: DataFrame) -> DataFrame:
+    """Scoring features of a snapshot; fails, naming the fields, when fields have no value at all."""
+    check_no_empty_column(snapshot, S.SNAPSHOT_FIELDS)
+    return snapshot_features(snapshot)
+
+
 def snapshot_momentum_job(spark: SparkSession, data_dir: str, on: dt.date = DEFAULT_SNAPSHOT_DATE) -> DataFrame:
     """Scoring-time momentum of every snapshot security."""
     return snapshot_job(spark, data_dir, on).select(S.TICKER, snapshot_momentum().alias("Momentum"))

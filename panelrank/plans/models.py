@@ -43,8 +43,12 @@ from panelrank.operators.metrics import distributed_percentile_interval, percent
 from panelrank.operators.ordering import rank_by_score, row_positions
 from panelrank.operators.sampling import bootstrap_weights, split_train_test
 from panelrank.operators.tuning import FULL_GRID, TunedSettings, tune_forest, tuned_frame
-from panelrank.plans.linear_jobs import eps_training_frame, return_training_frame, snapshot_feature_job
-from panelrank.plans.snapshot import check_no_empty_column
+from panelrank.plans.linear_jobs import (
+    complete_snapshot_features,
+    eps_training_frame,
+    return_training_frame,
+    snapshot_job,
+)
 from panelrank.session import work_path
 from panelrank.sources.files import is_complete, path_exists
 
@@ -333,8 +337,7 @@ def score_snapshot(
             raise FileNotFoundError(f"model not found: {p}")
     ret = ForestEnsembleModel.load(return_model_path)
     eps = ForestEnsembleModel.load(eps_model_path)
-    feats = snapshot_feature_job(spark, data_dir).checkpoint()
-    check_no_empty_column(feats, S.SNAPSHOT_FIELDS)
+    feats = complete_snapshot_features(snapshot_job(spark, data_dir)).checkpoint()
     cols = feats.columns
     scored = ret.transform(eps.transform(feats, out="ForwardEPS"), out="Score").select(*cols, "ForwardEPS", "Score")
     out = out or work_path(spark, "scored_snapshot")
@@ -356,8 +359,7 @@ def rank_snapshot_forest(spark: SparkSession, data_dir: str, return_model_path:
     if not path_exists(spark, return_model_path):
         raise FileNotFoundError(f"model not found: {return_model_path}")
     model = ForestEnsembleModel.load(return_model_path)
-    feats = snapshot_feature_job(spark, data_dir).checkpoint()
-    check_no_empty_column(feats, S.SNAPSHOT_FIELDS)
+    feats = complete_snapshot_features(snapshot_job(spark, data_dir)).checkpoint()
     scored = model.transform(feats.select(S.TICKER, *model.features), out="Score")
     ranked = row_positions(scored, [F.col("Score").desc(), F.col(S.TICKER).asc()], out="rank")
     return ranked.select(S.TICKER, "Score", F.col("rank").cast("int"))
@@ -483,10 +485,7 @@ def baseline_residual_intervals(spark: SparkSession, data_dir: str) -> DataFrame
     return distributed_percentile_interval(resid, "residual", by=["model"])
 
 
-FOREST_REPLICATES = 10
-
-
-def bootstrap_return_ensemble(spark: SparkSession, data_dir: str, forest_replicates: int = FOREST_REPLICATES,
+def bootstrap_return_ensemble(spark: SparkSession, data_dir: str, forest_replicates: int = 1000,
                               settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Ensemble refits on bootstrap replicates: per-replicate hold-out metrics."""
     split = split_table(spark, data_dir)
@@ -502,7 +501,7 @@ def bootstrap_return_ensemble(spark: SparkSession, data_dir: str, forest_replica
 
 
 def return_importance_intervals(spark: SparkSession, data_dir: str, by: str = "feature",
-                                forest_replicates: int = FOREST_REPLICATES,
+                                forest_replicates: int = 1000,
                                 settings: ForestSettings = DEFAULT_SETTINGS) -> DataFrame:
     """95% intervals of ensemble importances over forest bootstrap replicates."""
     split = split_table(spark, data_dir)
@@ -518,7 +517,7 @@ def return_importance_intervals(spark: SparkSession, data_dir: str, by: str = "f
 
 
 def bootstrap_model(spark: SparkSession, data_dir: str, spec: ModelSpec, replicates: int = 1000,
-                    forest_replicates: int | None = FOREST_REPLICATES, grid: dict | None = None,
+                    forest_replicates: int | None = None, grid: dict | None = None,
                     params_path: str | None = None) -> DataFrame:
     """Tuned settings (loaded or tuned over ``grid``), then the bootstrap interval report."""
     split = split_table(spark, data_dir, spec)
@@ -538,7 +537,10 @@ def bootstrap_eps_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_model_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store both models' hold-out metrics and bootstrap interval tables as report tables.
+    """Store both models' hold-out metrics and the baselines' bootstrap intervals as report tables.
+
+    Intervals of the ensembles take thousands of forest fits; ``bootstrap_return_model``
+    and ``bootstrap_eps_model`` compute them.
 
     Returns the listing (report, path, rows) of what was written.
     """
@@ -550,8 +552,8 @@ def write_model_reports(spark: SparkSession, data_dir: str, out_dir: str | None
         model = ForestEnsemble(spec.features, spec.label, tuned.settings, members=MEMBERS).fit(train_rows(split))
         metrics_path = f"{out_dir}/{spec.name}_metrics"
         compare_on_split(split, spec, model).write.mode("overwrite").parquet(metrics_path)
-        intervals = run_bootstrap(spark, split, spec, tuned.settings, f"{out_dir}/{spec.name}_bootstrap",
-                                  forest_replicates=FOREST_REPLICATES)
+        baselines = baseline_bootstrap(spark, split, spec, f"{out_dir}/{spec.name}_bootstrap")
+        intervals = metric_intervals_of(baselines["metrics"])
         intervals_path = f"{out_dir}/{spec.name}_intervals"
         intervals.write.mode("overwrite").parquet(intervals_path)
         for name, path in ((f"{spec.name}_metrics", metrics_path), (f"{spec.name}_intervals", intervals_path)):

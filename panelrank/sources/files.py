@@ -7,11 +7,13 @@ works on a local disk, HDFS or an object store.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelrank.sources.tables import sanitize
 
 SUCCESS_MARKER = "_SUCCESS"
+EMPTY_TEXT = "\ue000empty"  # stands for quoted empty text while a CSV file is parsed
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -26,6 +28,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
@@ -34,7 +41,8 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def read_csv_panel(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a header under an explicit schema.
 
-    Empty cells, NaN and +/-Infinity become NULL; a missing path is an error.
+    Empty cells, NaN and +/-Infinity become NULL; quoted empty text stays text,
+    and quoted text may span lines.  A missing path is an error.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
@@ -45,8 +53,13 @@ def read_csv_panel(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("nanValue", "NaN")
         .option("positiveInf", "Infinity")
         .option("negativeInf", "-Infinity")
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("emptyValue", EMPTY_TEXT)
         .csv(path)
     )
+    texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    df = df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, F.lit("")).otherwise(F.col(c)) for c in texts})
     doubles = [f.name for f in schema.fields if isinstance(f.dataType, T.DoubleType)]
     return sanitize(df, doubles)
 
@@ -55,6 +68,8 @@ def write_csv_panel(df: DataFrame, path: str) -> None:
     """Write a panel as a CSV folder with a header line, replacing an earlier output.
 
     Doubles are written in Spark's shortest round-trip form, so reading the
-    folder back under the same schema gives the exact values.
+    folder back under the same schema gives the exact values.  Text keeps its
+    outer spaces, quotes and line breaks.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)

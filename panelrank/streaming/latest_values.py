@@ -22,6 +22,7 @@ from panelrank import schema as S
 from panelrank.functions.columns import finite_or_null
 from panelrank.session import work_path
 from panelrank.sources import versioned
+from panelrank.sources.files import is_directory
 
 LATEST_VALUES_SCHEMA = "Ticker string, field string, value_date date, value double, ingest_seq bigint"
 
@@ -89,5 +90,9 @@ def stream_latest_values(spark: SparkSession, data_dir: str, table: str | None =
     base = work_path(spark, "latest_values")
     table = table or f"{base}/table"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    run_latest_values_stream(spark, data_dir, table, checkpoint, file_glob="observations.parquet")
+    feed = f"{data_dir}/observations.parquet"
+    if is_directory(spark, feed):
+        run_latest_values_stream(spark, feed, table, checkpoint, file_glob="*.parquet")
+    else:
+        run_latest_values_stream(spark, data_dir, table, checkpoint, file_glob="observations.parquet")
     return read_latest_values(spark, table)

@@ -305,21 +305,49 @@ def test_saved_extract_is_reused_and_never_removed(spark, small_dir, tmp_path):
     assert (partial / "part-0.parquet").exists()
 
 
-def test_exact_percentiles_agree_in_memory_and_by_sort(spark):
+def test_exact_percentiles_match_numpy_with_a_value_in_half_the_rows(spark):
     from panelrank.operators.metrics import exact_percentiles
     from panelrank.operators.winsorize import quantile_bounds
 
     rng = np.random.default_rng(5)
     rows = [(("a", "b")[i % 2], float(v) if i % 7 else None) for i, v in enumerate(rng.normal(size=3001))]
+    rows += [("a", 0.25)] * 2000
     df = spark.createDataFrame(rows, "g string, x double")
     levels = {"p1": 0.01, "med": 0.5, "p99": 0.99}
-    small = {r.g: r for r in exact_percentiles(df, "x", levels, by=["g"]).collect()}
-    big = {r.g: r for r in exact_percentiles(df, "x", levels, by=["g"], max_rows_in_memory=0).collect()}
+    got = {r.g: r for r in exact_percentiles(df, "x", levels, by=["g"]).collect()}
     for g in ("a", "b"):
         vals = np.array([x for k, x in rows if k == g and x is not None])
         for name, q in levels.items():
             want = float(np.percentile(vals, 100 * q))
-            assert small[g][name] == pytest.approx(want, rel=1e-12)
-            assert big[g][name] == pytest.approx(want, rel=1e-12)
+            assert got[g][name] == pytest.approx(want, rel=1e-12)
     wide = spark.createDataFrame([(1.0, None), (2.0, None), (4.0, None)], "u double, w double")
     assert quantile_bounds(wide, ["u", "w"], 0.25, 0.75) == {"u": (1.5, 3.0), "w": (None, None)}
+
+
+def test_csv_panel_keeps_text_as_it_is(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from panelrank.sources.files import read_csv_panel, write_csv_panel
+
+    schema = T.StructType([T.StructField("Ticker", T.StringType()), T.StructField("x", T.DoubleType())])
+    rows = [(" AB US Equity ", 0.1), ("", None), (None, 2.0), ("two\nlines, \"quoted\"", -1e-300), ("back\\slash", 3.0)]
+    write_csv_panel(spark.createDataFrame(rows, schema), str(tmp_path / "csv"))
+    got = read_csv_panel(spark, str(tmp_path / "csv"), schema).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(rows, key=str)
+
+
+def test_equal_residuals_have_no_density(spark):
+    from panelrank.operators.diagnostics import residual_density
+
+    got = residual_density(spark.createDataFrame([(2.0,)] * 3, "residual double"), points=4).collect()
+    assert [tuple(r) for r in got] == [(k, 2.0, None) for k in range(4)]
+
+
+def test_an_empty_snapshot_field_is_named_alone(spark, small_dir):
+    from panelrank import schema as S
+    from panelrank.plans.linear_jobs import complete_snapshot_features, snapshot_job
+
+    snapshot = snapshot_job(spark, small_dir)
+    field = S.SNAPSHOT_FIELDS[2]
+    with pytest.raises(ValueError, match=rf"missing: {field}$"):
+        complete_snapshot_features(snapshot.withColumn(field, F.lit(None).cast("double")))

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from panelrank.plans import reference_sql as R
-from panelrank.streaming.latest_values import read_latest_values, run_latest_values_stream
+from panelrank.streaming.latest_values import read_latest_values, run_latest_values_stream, stream_latest_values
 
 from helpers import assert_same_rows, sql_rows
 
@@ -25,3 +25,9 @@ def test_stream_resumes_after_stop(spark, small_dir, tmp_path):
     run_latest_values_stream(spark, str(src), table, ck, files_per_batch=1)
     cols, expected = sql_rows(small_dir, R.LATEST_KNOWN_VALUES_SQL)
     assert_same_rows(read_latest_values(spark, table), cols, expected)
+
+
+def test_stream_reads_a_feed_stored_as_a_folder(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/observations.parquet").repartition(3).write.parquet(str(tmp_path / "observations.parquet"))
+    cols, expected = sql_rows(small_dir, R.LATEST_KNOWN_VALUES_SQL)
+    assert_same_rows(stream_latest_values(spark, str(tmp_path)), cols, expected)
