@@ -32,7 +32,7 @@ NGRAM = 3
 PERCENT = 90
 SIZE_STEP = 1.4  # ratio between the bounds of neighbouring size classes
 SPARE = 1  # further equal parts, so that an empty one can be ignored
-BLOCK_NGRAMS = 2_000_000  # n-grams in one block of a large cluster
+BLOCK_NGRAMS = 300_000  # n-grams in one block of a large cluster
 
 PARTS = "key long, doc_id long, mate long, n_shingles long, whole boolean"
 
@@ -159,7 +159,10 @@ class PrefixTree:
         node, size = self.root, len(names)
         while True:
             node.shortest, node.longest = min(node.shortest, size), max(node.longest, size)
-            node.settled = node.settled if node.settled is None or node.settled == item else -1
+            if node.settled is None:
+                node.settled = item
+            elif node.settled >= 0 and self.groups.find(node.settled) != self.groups.find(item):
+                node.settled = -1
             if len(names) == 0:
                 node.items.append(item)
                 return
@@ -177,20 +180,6 @@ class PrefixTree:
                 node.children[names[0]] = child = upper
             node, names = child, names[shared:]
 
-    def _one_group(self, node: _Node) -> int:
-        """The group that holds all sets below ``node``, or -1."""
-        if node.settled is not None and node.settled >= 0:
-            return self.groups.find(node.settled)
-        found = {self.groups.find(i) for i in node.items}
-        for child in node.children.values():
-            if len(found) > 1:
-                return -1
-            found.add(self._one_group(child) if child.settled != -1 else -1)
-        if len(found) == 1 and -1 not in found:
-            node.settled = found.pop()
-            return node.settled
-        return -1
-
     def link(self, item: int, names: np.ndarray, percent: int) -> list[int]:
         """Join ``item`` with the group of every similar set in the tree; return one partner per group."""
         partners, size = [], len(names)
