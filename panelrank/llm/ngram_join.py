@@ -10,8 +10,10 @@ Which sets meet is exact too.  Two sets with Jaccard similarity t differ in at
 most (1-t)/(1+t) of their joint size.  Cutting the name range into more parts
 than that leaves at least one part equal in both, so sets that agree on a whole
 part are candidates and no link can be missed.  They meet in the star of the
-smallest document that has the part; a star too large for one task is cut into
-blocks, and every pair of blocks is searched by a task of its own.
+smallest document that has the part.  Members that are similar to this document
+form groups first; the prefix trees then look for links between groups.  A star
+too large for one task is cut into blocks, and every pair of blocks that may
+link two groups is searched by a task of its own.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from panelrank.llm.words import mix, sequence_names, text_chunks, word_names
 NGRAM = 3
 PERCENT = 90
 SIZE_STEP = 1.4  # ratio between the bounds of neighbouring size classes
-SPARE = 1  # further equal parts, so that an empty one can be ignored
+SPARE = 1  # further equal parts, so that one empty part can be ignored
 BLOCK_NGRAMS = 300_000  # n-grams in one block of a large cluster
 
 PARTS = "key long, doc_id long, mate long, n_shingles long, whole boolean"
@@ -70,9 +72,10 @@ def part_keys(names: np.ndarray, percent: int) -> np.ndarray:
         head = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
         sums = np.add.reduceat(mix(names, 7), head)
         keys.append(mix(sums, part[head] + np.uint64(number << 32)))
-        if count - len(head) > SPARE:
-            # Both sets may agree on empty parts only; such sets meet each other directly.
-            keys.append(mix(np.array([number], dtype=np.uint64), 0xE4))
+        # Similar sets agree on two parts or more.  Where they agree on empty ones only, two of these name the pair.
+        empty = np.setdiff1d(np.arange(count, dtype=np.uint64), part[head], assume_unique=True)
+        one, two = np.triu_indices(len(empty), 1)
+        keys.append(mix(mix(empty[one], empty[two]), (number << 32) + 0xE4))
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
@@ -213,15 +216,21 @@ class _Node:
         self.settled = settled  # a set of the one group below, -1 when groups differ, None when empty
 
 
-def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links that join all similar sets into groups; a pair already joined through others is not repeated."""
+def link_sets(sets: list[np.ndarray], percent: int = PERCENT, known: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that join all similar sets into groups; a pair already joined through others is not repeated.
+
+    ``known`` names the group that each set is already in.
+    """
     groups = Groups(len(sets))
+    if known is not None:
+        first = {}
+        for item, name in enumerate(known):
+            groups.join(first.setdefault(name, item), item)
     tree, links, hubs = PrefixTree(groups), [], {}
     for item, names in enumerate(sets):
         # Most sets of a group resemble its best-linked member, which saves a walk past all the others.
         for hub in sorted(hubs, key=hubs.get, reverse=True)[:3]:
-            shared = len(np.intersect1d(names, sets[hub], assume_unique=True))
-            if groups.find(hub) != groups.find(item) and (100 + percent) * shared >= percent * (len(names) + len(sets[hub])):
+            if groups.find(hub) != groups.find(item) and similar(names, sets[hub], percent):
                 groups.join(hub, item)
                 links.append((hub, item))
                 hubs[hub] += 1
@@ -232,12 +241,32 @@ def link_sets(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int,
     return links
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether 100 * intersection >= ``percent`` * union for two sorted sets."""
+    if len(a) == 0 or len(b) == 0:
+        return False
+    at = np.minimum(np.searchsorted(b, a), len(b) - 1)
+    return (100 + percent) * int((b[at] == a).sum()) >= percent * (len(a) + len(b))
+
+
+def _similar_rows(percent: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch.column("names"), batch.column("other"))
+            keep = [
+                similar(*(np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in pair), percent) for pair in pairs
+            ]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return rows
+
+
 def _link_block(percent: int):
     def link(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("doc_id")
-        ids = pdf["doc_id"].to_numpy()
-        links = link_sets([np.frombuffer(b, dtype=np.uint64) for b in pdf["names"]], percent)
-        return pd.DataFrame([(ids[i], ids[j]) for i, j in links], columns=["a", "b"], dtype="int64")
+        groups = pdf["component"].to_numpy()
+        links = link_sets([np.frombuffer(b, dtype=np.uint64) for b in pdf["names"]], percent, groups)
+        return pd.DataFrame([(groups[i], groups[j]) for i, j in links], columns=["a", "b"], dtype="int64")
 
     return link
 
@@ -275,23 +304,67 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     stars = stars.union(stars.select(F.col("star").alias("doc_id"), "star").distinct())
     wanted = stars.select("doc_id").distinct()
     sets = saved(docs.join(wanted, "doc_id").mapInArrow(_set_rows(n), "doc_id long, names binary, size long"), "sets")
-    members = stars.join(sets.select("doc_id", "size"), "doc_id")
-    blocks = members.groupBy("star").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    pairs = (
-        members.join(blocks, "star")
-        .withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("star", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id")
-        .join(sets.select("doc_id", "names"), "doc_id")
+    # Most members resemble the document at the centre of their star, which settles them at once.
+    centres = sets.select(F.col("doc_id").alias("star"), F.col("names").alias("other"), F.col("size").alias("other_size"))
+    near = (
+        stars.where("star < doc_id")
+        .join(sets, "doc_id")
+        .join(centres, "star")
+        .where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
+        .select(F.col("star").alias("a"), F.col("doc_id").alias("b"), "names", "other")
+        .mapInArrow(_similar_rows(percent), "a long, b long")
+    )
+    groups = saved(connected_components(equal.union(near)).toDF("doc_id", "component"), "groups")
+    blocks = _blocks_to_search(stars.join(sets.select("doc_id", "size"), "doc_id"), groups)
+    links = (
+        blocks.join(sets.select("doc_id", "names"), "doc_id")
+        .groupBy("star", "i", "j")
+        .applyInPandas(_link_block(percent), "a long, b long")
+    )
+    joined = connected_components(links).toDF("component", "joined")
+    groups = groups.join(joined, "component", "full").select(
+        # A component that only the search found is a single document.
+        F.coalesce("doc_id", "component").alias("doc_id"), F.coalesce("joined", "component").alias("component"),
     )
-    similar = pairs.groupBy("star", "i", "j").applyInPandas(_link_block(percent), "a long, b long")
-    groups = connected_components(equal.union(similar)).withColumnRenamed("node", "doc_id")
     return sizes.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
 
 
+def _blocks_to_search(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``(star, i, j, doc_id, component)``: the pairs of blocks of each star that may still link two groups.
+
+    ``members`` has ``star``, ``doc_id`` and ``size``.  The largest group of a
+    star is not searched against itself, only against the other members.
+    """
+    members = saved(
+        members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "star-members"
+    )
+    largest = (
+        members.groupBy("star", "component")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("star")
+        .agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("size"))
+        .where("size > top.size")
+        .select(
+            "star",
+            F.col("top.component").alias("main"),
+            F.ceil(F.col("top.size") / BLOCK_NGRAMS).cast("int").alias("inner"),
+            F.ceil((F.col("size") - F.col("top.size")) / BLOCK_NGRAMS).cast("int").alias("outer"),
+        )
+    )
+    # Blocks 0 .. outer-1 hold the members outside the largest group, the others that group.
+    hashed, main = F.xxhash64("doc_id"), F.col("component") == F.col("main")
+    block = F.when(main, F.col("outer") + F.pmod(hashed, F.col("inner"))).otherwise(F.pmod(hashed, F.col("outer")))
+    last = F.when(main, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    return (
+        members.join(largest, "star")
+        .withColumn("block", block.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .select("star", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "component")
+    )
+
+
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the whole ``documents`` table by near-equal sets of three-word sequences."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
