@@ -35,6 +35,7 @@ PERCENT = 90
 SIZE_STEP = 1.4  # ratio between the bounds of neighbouring size classes
 SPARE = 1  # further equal parts, so that one empty part can be ignored
 BLOCK_NGRAMS = 300_000  # n-grams in one block of a large cluster
+FILTER_WORDS = 1 << 18  # 64-bit words, and so broadcast rows, of the filter for texts that are needed again
 
 PARTS = "key long, doc_id long, mate long, n_shingles long, whole boolean"
 
@@ -73,9 +74,10 @@ def part_keys(names: np.ndarray, percent: int) -> np.ndarray:
         sums = np.add.reduceat(mix(names, 7), head)
         keys.append(mix(sums, part[head] + np.uint64(number << 32)))
         # Similar sets agree on two parts or more.  Where they agree on empty ones only, two of these name the pair.
-        empty = np.setdiff1d(np.arange(count, dtype=np.uint64), part[head], assume_unique=True)
-        one, two = np.triu_indices(len(empty), 1)
-        keys.append(mix(mix(empty[one], empty[two]), (number << 32) + 0xE4))
+        if count - len(head) > SPARE:
+            empty = np.setdiff1d(np.arange(count, dtype=np.uint64), part[head], assume_unique=True)
+            one, two = np.triu_indices(len(empty), 1)
+            keys.append(mix(mix(empty[one], empty[two]), (number << 32) + 0xE4))
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
@@ -303,7 +305,8 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     stars = saved(stars.where("star < doc_id").distinct(), "stars")
     stars = stars.union(stars.select(F.col("star").alias("doc_id"), "star").distinct())
     wanted = stars.select("doc_id").distinct()
-    sets = saved(docs.join(wanted, "doc_id").mapInArrow(_set_rows(n), "doc_id long, names binary, size long"), "sets")
+    texts = _probably_in(docs, wanted).join(wanted, "doc_id")
+    sets = saved(texts.mapInArrow(_set_rows(n), "doc_id long, names binary, size long"), "sets")
     # Most members resemble the document at the centre of their star, which settles them at once.
     centres = sets.select(F.col("doc_id").alias("star"), F.col("names").alias("other"), F.col("size").alias("other_size"))
     near = (
@@ -331,6 +334,18 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     )
 
 
+def _probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows of ``docs`` with a ``doc_id`` in ``wanted``, and few others, found without a shuffle of texts.
+
+    Ids set bits in a table of at most ``FILTER_WORDS`` rows, which is small enough to broadcast at any size.
+    """
+    word = F.expr(f"pmod(shiftrightunsigned(xxhash64(doc_id), 6), {FILTER_WORDS})")
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) AS int))")
+    bits = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = docs.withColumn("word", word).join(F.broadcast(bits), "word")
+    return found.where(F.col("bits").bitwiseAND(bit) != 0).select(docs.columns)
+
+
 def _blocks_to_search(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``(star, i, j, doc_id, component)``: the pairs of blocks of each star that may still link two groups.
 
