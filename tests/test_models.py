@@ -150,6 +150,19 @@ def test_grid_collapses_to_what_mllib_runs(spark, panel):
     assert row[0] == 5 and row[1] in (30, 3) and row[2] == 2 and row[3] in (2, 5) and row[5] <= 1
 
 
+def test_feature_correlations_match_numpy(panel):
+    from panelrank.operators.diagnostics import feature_correlations
+
+    df = panel.withColumns({"double_a": F.col("a") * 2.0, "flat": F.lit(3.0)})
+    names = ["a", "b", "double_a", "flat"]
+    got = {(r.feature_a, r.feature_b): r["corr"] for r in feature_correlations(df, names).collect()}
+    assert len(got) == 16
+    pdf = df.select("a", "b").toPandas()
+    assert got["a", "b"] == got["b", "a"] == pytest.approx(np.corrcoef(pdf.a, pdf.b)[0, 1], rel=1e-9)
+    assert got["a", "a"] == 1.0 and 1 - 1e-12 < got["a", "double_a"] <= 1.0
+    assert all(got["flat", f] is None for f in names)
+
+
 def test_clean_panel_is_idempotent(spark, odd_dir):
     from panelrank.plans.history import clean_panel_frame
     from panelrank.plans.panel import clean_panel
