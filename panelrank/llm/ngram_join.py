@@ -37,7 +37,7 @@ SPARE = 1  # further equal parts, so that one empty part can be ignored
 BLOCK_NGRAMS = 300_000  # n-grams in one block of a large cluster
 FILTER_WORDS = 1 << 18  # 64-bit words, and so broadcast rows, of the filter for texts that are needed again
 
-PARTS = "key long, doc_id long, mate long, n_shingles long, whole boolean"
+PARTS = "key long, doc_id long, mate long, n_shingles long, whole boolean, part long"
 
 
 def ngram_set(text: bytes, n: int = NGRAM) -> np.ndarray:
@@ -96,8 +96,9 @@ def _part_rows(n: int, percent: int):
             if len(first):
                 keys = [part_keys(sets[i], percent) for i in first]
                 owners = np.repeat(ids[first], [len(k) for k in keys])
-                keys = np.concatenate(keys)
-                yield _rows(*_linked(keys, owners, np.ones(len(keys), dtype=bool)), np.zeros(len(keys)), False)
+                parts = np.concatenate(keys)
+                keys, _, mates = _linked(parts, owners, np.ones(len(parts), dtype=bool))
+                yield _rows(keys, owners, mates, np.zeros(len(parts)), False, parts)
 
     return rows
 
@@ -116,11 +117,14 @@ def _linked(keys: np.ndarray, ids: np.ndarray, real: np.ndarray):
     return np.where(own & real, keys, private), ids, mate
 
 
-def _rows(keys, ids, mates, sizes, whole) -> pa.RecordBatch:
+def _rows(keys, ids, mates, sizes, whole, parts=None) -> pa.RecordBatch:
+    """``part`` is set where a row's key does not name its part."""
+    parts = keys if parts is None else parts
     return pa.RecordBatch.from_arrays(
         [pa.array(keys.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(mates),
-         pa.array(sizes.astype(np.int64)), pa.array(np.full(len(keys), whole))],
-        names=["key", "doc_id", "mate", "n_shingles", "whole"],
+         pa.array(sizes.astype(np.int64)), pa.array(np.full(len(keys), whole)),
+         pa.array(parts.view(np.int64), mask=parts == keys)],
+        names=["key", "doc_id", "mate", "n_shingles", "whole", "part"],
     )
 
 
@@ -288,20 +292,22 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
         docs.mapInArrow(_part_rows(n, percent), PARTS)
         .withColumns({"near": F.col("mate"), "mate": F.least("mate", first)})
         .where("whole OR mate < doc_id")
-        .select("doc_id", "near", "mate", "n_shingles", "whole"),
+        .select("doc_id", "near", "mate", "n_shingles", "whole", F.coalesce("part", "key").alias("part")),
         "shared-parts",
     )
     sizes = met.where("whole").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     equal = met.where("whole AND mate < doc_id").select(F.col("mate").alias("a"), F.col("doc_id").alias("b"))
     # One document stands for all with the same set; the parts of the others add nothing.
     standing = met.where("whole AND mate = doc_id").select("doc_id").distinct()
-    shared = met.where("NOT whole").select("doc_id", "near", "mate").distinct().join(standing, "doc_id", "left_semi")
-    # All sets that share a part belong to the star of the smallest document that has it,
-    # either themselves or through the smallest one of their batch.
-    direct = shared.where("mate < near OR near = doc_id").select("doc_id", F.col("mate").alias("star"))
-    steps = direct.where("star < doc_id").select(F.col("doc_id").alias("near"), "star")
-    through = shared.where("near < doc_id").select("doc_id", "near").distinct()
-    stars = through.join(steps, "near").select("doc_id", "star").union(through.select("doc_id", "near")).union(direct)
+    parts = met.where("NOT whole").select("doc_id", "near", "mate", "part").distinct()
+    # All sets that share a part belong to the star of the smallest document that has it.  The smallest
+    # one of each batch knows that document, even when its own set repeats an earlier one.
+    heads = parts.where("near = doc_id").select("near", "part", F.col("mate").alias("star"))
+    stars = (
+        parts.join(standing, "doc_id", "left_semi")
+        .join(heads, ["near", "part"], "left")
+        .select("doc_id", F.coalesce("star", "near").alias("star"))
+    )
     stars = saved(stars.where("star < doc_id").distinct(), "stars")
     stars = stars.union(stars.select(F.col("star").alias("doc_id"), "star").distinct())
     wanted = stars.select("doc_id").distinct()

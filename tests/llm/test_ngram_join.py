@@ -55,6 +55,27 @@ def test_components_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got} == components(sets, 90)
 
 
+def test_near_copies_of_repeated_versions_are_linked(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(500)]
+
+    def changed(edits):
+        words = list(base)
+        for at in rng.sample(range(len(base)), edits):
+            words[at] = f"e{rng.randrange(10**6)}"
+        return " ".join(words)
+
+    versions = [changed(6) for _ in range(12)]
+    # Every partition starts with exact copies of the versions; a few end with a near copy of the base text.
+    texts = [" ".join(base)]
+    for part in range(12):
+        texts += rng.sample(versions, len(versions)) + [changed(7)]
+    rows = list(enumerate(texts))
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows, 13), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_documents(df).collect()}
+    assert got == components({k: shingles(t) for k, t in rows}, 90)
+
+
 def test_prefix_tree_finds_every_group():
     rng = np.random.default_rng(4)
     sets = {}
