@@ -26,8 +26,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with nearly equal word sequences, keep the one with the smallest ``doc_id``."""
-    others = similar_documents(docs).where("component_id <> doc_id").select("doc_id")
+    """Of documents that share 80 % of their five-word sequences, keep the one with the smallest ``doc_id``."""
+    others = similar_documents(docs, n=5, percent=80).where("component_id <> doc_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
