@@ -6,7 +6,14 @@ binomial tail, the chance of seeing so few good documents rejected if the true
 share were ``risk``.  Testing stops at the first cutoff that fails, and the
 allowed error is divided by the number of languages and measures, so with
 probability 1 - ``error`` no language loses more than ``risk`` of its good
-documents per measure.  Everything is built-in column expressions.
+documents per measure.
+
+Languages with too few labelled documents for a proof of their own share one
+cutoff per measure.  It is proven on all languages together: under the same
+``error``, at most ``risk`` of all good documents exceed it.  Where they are too
+few to prove that, the smallest share that they can prove applies, up to
+``POOLED_RISK``.  Where more than that share of a language's own good documents
+exceeds the cutoff, a milder one or none applies.  Everything is built-in column expressions.
 """
 
 from __future__ import annotations
@@ -19,6 +26,7 @@ from panelrank.llm.intermediate import saved
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 RISK, ERROR = 0.005, 0.05
+POOLED_RISK = 0.02
 CUTOFFS = [1.0, 0.7, 0.5, 0.35, 0.25, 0.18, 0.12, 0.08, 0.05]
 MEASURES = {
     "symbols": "n_symbols / n_words",
@@ -83,7 +91,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     ).drop("__words", "__lines", "__h", "__placed")
 
 
-def binomial_tail(k: Column, n: Column, p: float) -> Column:
+def binomial_tail(k: Column, n: Column, p: Column | float) -> Column:
     """P(X <= k) for X ~ Binomial(n, p), summed term by term in logarithms."""
     odds, n = F.lit(p / (1 - p)), n.cast("double")
     first = n * F.log1p(F.lit(-p))
@@ -99,7 +107,7 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 
 
 def select_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """The lowest proven cutoff per ``lang`` and ``measure``; combinations without one are missing.
+    """The cutoff per ``lang`` and ``measure``, null where none holds; a null ``lang`` stands for unlabelled languages.
 
     ``labels`` needs ``doc_id`` and ``quality``, 1 for good documents.
     """
@@ -109,19 +117,35 @@ def select_cutoffs(counts: DataFrame, labels: DataFrame, risk: float = RISK, err
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.expr(e).alias("value")) for m, e in MEASURES.items()])),
     )
     rejected = [F.sum((F.col("value") > c).cast("long")).alias(f"r{i}") for i, c in enumerate(CUTOFFS)]
-    tests = measured.groupBy("lang", "measure").agg(F.count("*").alias("n"), *rejected)
-    share = error / len(MEASURES) / F.greatest(F.count_distinct("lang"), F.lit(1))
-    allowed = tests.agg(share.alias("allowed"))
+    # Per language, and with a null language over all of them.
+    tests = measured.rollup("measure", "lang").agg(F.count("*").alias("n"), *rejected).where("measure IS NOT NULL")
+    share = error / len(MEASURES) / (F.count_distinct("lang") + 1)
+    # The share that all languages together prove when none of their good documents is rejected.
+    provable = F.ceil((1 - F.pow(F.col("allowed"), 1 / F.col("most"))) * 1000) / 1000
+    allowed = tests.agg(share.alias("allowed"), F.max("n").alias("most")).select(
+        "allowed", F.greatest(provable, F.lit(risk)).alias("pooled_risk")
+    )
     cutoffs = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"r{i}").alias("k")) for i, c in enumerate(CUTOFFS)])
-    tail = F.when(F.col("k") < risk * F.col("n"), binomial_tail(F.col("k"), F.col("n"), risk)).otherwise(1.0)
+    k, n, p, pooled = F.col("k"), F.col("n"), F.col("pooled_risk"), F.col("lang").isNull()
+    tail = (
+        F.when(pooled & (p <= max(risk, POOLED_RISK)) & (k < p * n), binomial_tail(k, n, p))
+        .when(~pooled & (k < risk * n), binomial_tail(k, n, risk))
+        .otherwise(1.0)
+    )
     milder = Window.partitionBy("lang", "measure").orderBy(F.desc("cutoff"))
+    shared = F.max(F.when(pooled, F.col("proven"))).over(Window.partitionBy("measure"))
     return (
         tests.select("lang", "measure", "n", F.inline(cutoffs))
         .join(F.broadcast(allowed))  # one row
         .withColumn("failed", F.max(tail > F.col("allowed")).over(milder))
-        .where("NOT failed")
         .groupBy("lang", "measure")
-        .agg(F.min("cutoff").alias("cutoff"))
+        .agg(
+            F.min(F.when(~F.col("failed"), F.col("cutoff"))).alias("proven"),
+            F.min(F.when(k <= p * n, F.col("cutoff"))).alias("likely"),
+        )
+        .withColumn("shared", shared)
+        .withColumn("cutoff", F.expr("coalesce(proven, CASE WHEN shared > likely THEN shared WHEN shared <= likely THEN likely END)"))
+        .select("lang", "measure", "cutoff")
     )
 
 
@@ -138,12 +162,20 @@ def judge(docs: DataFrame, labels: DataFrame, risk: float = RISK, error: float =
         .withColumn("base_failed", F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")),
         "quality-counts",
     )
-    cutoffs = select_cutoffs(counts, labels, risk, error)
-    # At most one row per language, with a cutoff per measure.
-    limits = cutoffs.groupBy("lang").pivot("measure", list(MEASURES)).agg(F.first("cutoff")).withColumnRenamed("lang", "__lang")
-    failed = [F.coalesce(F.expr(f"n_words > 0 AND {e} > {m}"), F.lit(False)) for m, e in MEASURES.items()]
+    cutoffs = saved(select_cutoffs(counts, labels, risk, error), "quality-cutoffs")
+    # At most one row per language, with a cutoff per measure, and one row for all other languages.
+    limits = cutoffs.where("lang IS NOT NULL").groupBy("lang").pivot("measure", list(MEASURES)).agg(F.first("cutoff"))
+    limits = limits.withColumnRenamed("lang", "__lang")
+    others = cutoffs.where("lang IS NULL").agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("cutoff"))).alias(f"other_{m}") for m in MEASURES]
+    )
+    failed = [
+        F.coalesce(F.expr(f"n_words > 0 AND {e} > if(__lang IS NULL, other_{m}, {m})"), F.lit(False))
+        for m, e in MEASURES.items()
+    ]
     rejected = failed[0] | failed[1] | failed[2]
-    return counts.join(limits, F.coalesce("lang", F.lit("")) == F.col("__lang"), "left").select(
+    judged = counts.join(limits, F.coalesce("lang", F.lit("")) == F.col("__lang"), "left").join(F.broadcast(others))
+    return judged.select(
         "doc_id", *COUNTS[:-1], "base_failed", (~F.col("base_failed") & ~rejected).alias("kept")
     )
 

@@ -41,6 +41,18 @@ def test_counts_match_a_plain_version_and_good_documents_stay(spark):
     assert judge(docs.limit(0), labels).count() == 0
 
 
+def test_small_languages_share_a_cutoff_unless_their_good_documents_exceed_it(spark):
+    plain = " ".join(f"w{i}" for i in range(40))
+    marked = " ".join(f"w{i}#" for i in range(40))
+    rows = [(i, plain, ["de", "fr", "es"][i % 3]) for i in range(2400)]
+    rows += [(2400, marked, "xx")]  # a language that writes so
+    rows += [(3000, marked, "de"), (3001, marked, "fr"), (3002, marked, "it"), (3003, marked, "xx"), (3004, plain, "it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i, *_ in rows if i < 3000], "doc_id long, quality int")
+    kept = {r.doc_id for r in judge(docs, labels).where("kept").collect()}
+    assert {i for i, *_ in rows} - kept == {3000, 3001, 3002}
+
+
 def test_binomial_tail_is_exact(spark):
     cases = [(0, 10), (3, 200), (9, 1000), (40, 5000)]
     rows = spark.createDataFrame(cases, "k long, n long").select("k", "n", binomial_tail(F.col("k"), F.col("n"), 0.01).alias("p"))
