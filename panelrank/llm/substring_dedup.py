@@ -19,6 +19,7 @@ of all documents reaches a partition at most once per batch.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import compress
@@ -40,7 +41,7 @@ LOW = (1 << 32) - 1
 
 SYMBOLS = "name long, doc_id long, place int, first int, last int, copies int, digest string"
 WINDOWS = "name long, check int, doc_id long, first int, last int, known boolean"
-REWRITTEN = "doc_id long, n_removed long, kept_sha256 string"
+REWRITTEN = "doc_id long, n_removed long, kept_text string"
 
 
 def recompress(words: np.ndarray, starts: np.ndarray, rounds: int = ROUNDS):
@@ -239,28 +240,30 @@ def _window_rows(window: int):
 def _rewrite(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            split = [t.split() for t in texts]
+            # Each word keeps the white space after it, so lines stay lines.
+            split = [re.findall(rb"\S+\s*", t) for t in texts]
             ends = np.cumsum([len(w) for w in split])
             starts = np.concatenate(([0], ends[:-1]))
             doc, first, last = _flat(batch.column("spans"), "first", "last")
             drop = _covered(first + starts[doc], last + window + starts[doc], ends[-1])
-            digests = [
-                sha256(b" ".join(compress(words, (~drop[end - len(words) : end]).tolist()))).hexdigest()
+            kept = [
+                b"".join(compress(words, (~drop[end - len(words) : end]).tolist())).rstrip()
                 for words, end in zip(split, ends, strict=True)
             ]
             removed = np.diff(np.concatenate(([0], np.cumsum(drop)))[np.append(starts, ends[-1])])
-            yield _batch(REWRITTEN, len(texts), doc_id=batch.column("doc_id"), n_removed=removed, kept_sha256=digests)
+            yield _batch(REWRITTEN, len(texts), doc_id=batch.column("doc_id"), n_removed=removed, kept_text=kept)
 
     return rows
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per document, how many words fall in a ``window``-word sequence that starts earlier, and a digest of the rest.
+    """Per document, how many words fall in a ``window``-word sequence that starts earlier, and the text without them.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Earlier
     means a smaller ``doc_id``, or an earlier start in the same document.  Null
     and empty texts have no words; documents shorter than a window lose none.
     Rows without a ``doc_id`` are left out; rows that repeat one count once.
+    Texts that lose no words stay as they are.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where(F.col("doc_id").isNotNull())
@@ -293,16 +296,23 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     spans = matches.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     rewritten = saved(docs.join(spans, "doc_id").mapInArrow(_rewrite(window), REWRITTEN), "rewritten-texts")
-    rewritten = rewritten.groupBy("doc_id").agg(F.min(F.struct("n_removed", "kept_sha256")).alias("r"))
+    rewritten = rewritten.groupBy("doc_id").agg(F.min(F.struct("n_removed", "kept_text")).alias("r"))
     gone = F.col("copied") & (F.col("n_words") >= window)
-    return whole.join(rewritten, "doc_id", "left").select(
+    texts = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
+    return whole.join(rewritten, "doc_id", "left").join(texts, "doc_id").select(
         "doc_id",
         F.col("n_words").cast("long").alias("n_words"),
         F.when(gone, F.col("n_words")).otherwise(F.coalesce("r.n_removed", F.lit(0))).cast("long").alias("n_removed"),
-        F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("r.kept_sha256", "digest")).alias("kept_sha256"),
+        F.when(gone, F.lit("")).otherwise(F.coalesce("r.kept_text", "text")).alias("kept_text"),
     )
 
 
+def with_digest(kept: DataFrame) -> DataFrame:
+    """Replace ``kept_text`` by the SHA-256 digest of its words, joined by single spaces."""
+    words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.withColumn("kept_sha256", F.sha2(words, 256)).drop("kept_text")
+
+
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated 20-word sequences from the whole ``documents`` table."""
-    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Remove repeated 20-word sequences from the whole ``documents`` table, and name what is left by its digest."""
+    return with_digest(remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")))

@@ -1,7 +1,7 @@
 import random
 from hashlib import sha256
 
-from panelrank.llm.substring_dedup import remove_repeats
+from panelrank.llm.substring_dedup import remove_repeats, with_digest
 
 
 def brute_force(rows, window=20):
@@ -21,7 +21,7 @@ def brute_force(rows, window=20):
 
 def check(spark, rows, parts=3):
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in remove_repeats(df).collect()}
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in with_digest(remove_repeats(df)).collect()}
     assert got == brute_force(rows)
     return got
 
@@ -60,3 +60,11 @@ def test_odd_rows(spark):
     clashing = spark.createDataFrame([(1, "a " * 30, "x", 3)] * 2 + [(None, "b", "y", 4)], "doc_id long, text string, name string, first int")
     assert [tuple(r)[:3] for r in remove_repeats(clashing).collect()] == [(1, 30, 29)]
     assert remove_repeats(clashing.limit(0)).count() == 0
+
+
+def test_kept_text_is_returned_with_its_lines(spark):
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(1, f"one\n{passage}\n"), (2, f"two  lines\n\n{passage}\nand an\nend"), (3, f"one {passage}"), (4, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id: r.kept_text for r in remove_repeats(df).collect()}
+    assert kept == {1: rows[0][1], 2: "two  lines\n\nand an\nend", 3: "", 4: None}
