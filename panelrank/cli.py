@@ -1,7 +1,7 @@
 """Command line for the main jobs (use with spark-submit or python -m panelrank).
 
     python -m panelrank gather   --data DIR --out DIR
-    python -m panelrank train    --data DIR --out DIR --model return|eps [--grid quick|full]
+    python -m panelrank train    --data DIR --out DIR --model return|eps
                                  [--params DIR/settings] [--bootstrap] [--forest-replicates N]
     python -m panelrank snapshot --data DIR --out DIR [--date YYYYMMDD]
     python -m panelrank score    --data DIR --out DIR --return-model DIR --eps-model DIR
@@ -25,7 +25,6 @@ def main(argv: list[str] | None = None) -> None:
         s.add_argument("--out", required=True, help="output folder (shared by all executors)")
         if name == "train":
             s.add_argument("--model", choices=["return", "eps"], default="return")
-            s.add_argument("--grid", choices=["quick", "full"], default="full")
             s.add_argument("--params", help="saved settings to reuse instead of tuning")
             s.add_argument("--bootstrap", action="store_true")
             s.add_argument("--forest-replicates", type=int, default=None)
@@ -45,9 +44,8 @@ def main(argv: list[str] | None = None) -> None:
         from panelrank.plans import models
 
         spec = models.RETURN_MODEL if args.model == "return" else models.EPS_MODEL
-        grid = models.QUICK_GRID if args.grid == "quick" else models.FULL_GRID
         models.train_model(
-            spark, args.data, spec, args.out, grid, args.params, args.bootstrap,
+            spark, args.data, spec, args.out, None, args.params, args.bootstrap,
             forest_replicates=args.forest_replicates,
         )
     elif args.command == "snapshot":

@@ -6,11 +6,12 @@ eleven raw features.  Both compare a five-forest ensemble with least squares
 (no intercept) and the training-label mean on a seeded 20% hold-out.  The
 split ignores time, so the hold-out metrics measure fit, not a backtest.
 
-Costs: a forest fit is a distributed MLlib job (one Spark job per tree level),
-so the tuning grid and the number of forest bootstrap replicates are
-arguments.  ``FULL_GRID`` is the complete search; ``QUICK_GRID`` is a small
-grid for routine runs.  Least-squares and mean bootstraps are cheap at any
-replicate count: all replicates are refitted by one aggregation.
+Costs: a forest fit is a distributed MLlib job (one Spark job per tree level).
+The full search of ``FULL_GRID`` takes thirty fits (see ``operators.tuning``), so
+jobs that use a model take the last one trained on the same panel in this
+application and train only when there is none.  Least-squares and mean
+bootstraps are cheap at any replicate count: all replicates are refitted by one
+aggregation.
 """
 
 from __future__ import annotations
@@ -42,27 +43,19 @@ from panelrank.operators.linear import fit_ols, mean_label
 from panelrank.operators.metrics import distributed_percentile_interval, percentile_interval, regression_metrics
 from panelrank.operators.ordering import rank_by_score, row_positions
 from panelrank.operators.sampling import bootstrap_weights, split_train_test
-from panelrank.operators.tuning import FULL_GRID, TunedSettings, tune_forest, tuned_frame
+from panelrank.operators.tuning import CROSS_VALIDATION, TunedSettings, tune_forest, tuned_frame
 from panelrank.plans.linear_jobs import (
     complete_snapshot_features,
     eps_training_frame,
     return_training_frame,
     snapshot_job,
 )
-from panelrank.session import work_path
-from panelrank.sources.files import is_complete, path_exists
+from panelrank.session import checkpoint_root, work_path
+from panelrank.sources import versioned
+from panelrank.sources.files import is_complete, path_exists, path_state
 
 KEYS = S.PANEL_KEYS
 
-# A small search grid for routine runs (same vocabulary as FULL_GRID).
-QUICK_GRID = {
-    "num_trees": [10, 50],
-    "max_depth": [None, 10],
-    "min_leaf": [4, 16],
-    "min_split": [2],
-    "max_features": ["all", "sqrt"],
-}
-
 # Forest settings used where a job is given settings rather than tuning them.
 DEFAULT_SETTINGS = ForestSettings(num_trees=50, max_depth=10, min_leaf=4, max_features="sqrt")
 
@@ -131,29 +124,28 @@ def tuned_settings(
     grid: dict | None,
     params_path: str | None = None,
     save_path: str | None = None,
+    method: str = CROSS_VALIDATION,
 ) -> TunedSettings:
     """Load settings from ``params_path`` when given, else tune on the training rows."""
     if params_path:
         return load_settings(spark, params_path)
-    tuned = tune_forest(train_rows(split), spec.features, spec.label, grid=grid, keys=KEYS)
+    tuned = tune_forest(train_rows(split), spec.features, spec.label, grid=grid, keys=KEYS, method=method)
     if save_path:
         save_settings(spark, tuned, save_path)
     return tuned
 
 
-def tune_return_forest(spark: SparkSession, data_dir: str, grid: dict | None = None) -> DataFrame:
+def tune_return_forest(
+    spark: SparkSession, data_dir: str, grid: dict | None = None, method: str = CROSS_VALIDATION
+) -> DataFrame:
     """Choose the return model's forest settings by 3-fold cross-validated R^2.
 
-    ``grid`` defaults to ``FULL_GRID``; the one-row result reports the grid
-    values that correspond to what MLlib ran.
+    ``grid`` defaults to ``FULL_GRID`` and ``method`` may name a single validation
+    set instead; the one-row result reports the grid values that correspond to
+    what MLlib ran.
     """
     split = split_table(spark, data_dir)
-    return tuned_frame(spark, tuned_settings(spark, split, RETURN_MODEL, grid or FULL_GRID))
-
-
-def tune_return_forest_quick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``tune_return_forest`` over ``QUICK_GRID``."""
-    return tune_return_forest(spark, data_dir, QUICK_GRID)
+    return tuned_frame(spark, tuned_settings(spark, split, RETURN_MODEL, grid, method=method))
 
 
 # ---------------------------------------------------------------- single fits
@@ -240,7 +232,7 @@ def train_model(
     """
     out_dir = out_dir or work_path(spark, f"{spec.name}_model")
     split = split_table(spark, data_dir, spec)
-    tuned = tuned_settings(spark, split, spec, grid or FULL_GRID, params_path, f"{out_dir}/settings")
+    tuned = tuned_settings(spark, split, spec, grid, params_path, f"{out_dir}/settings")
     if params_path:
         save_settings(spark, tuned, f"{out_dir}/settings")
     model = ForestEnsemble(spec.features, spec.label, tuned.settings, members=MEMBERS).fit(train_rows(split))
@@ -256,9 +248,26 @@ def train_model(
     feature_correlations(split, spec.features).write.mode("overwrite").parquet(f"{out_dir}/correlations")
     if bootstrap:
         run_bootstrap(spark, split, spec, tuned.settings, f"{out_dir}/bootstrap", replicates, forest_replicates)
+    if grid is None and params_path is None:
+        trained = spark.createDataFrame([(out_dir,)], "path string")
+        versioned.write_version(trained, _trained_models(spark, data_dir, spec))
     return spark.read.parquet(f"{out_dir}/metrics")
 
 
+def _trained_models(spark: SparkSession, data_dir: str, spec: ModelSpec) -> str:
+    """Where finished full trainings on the present raw panel are listed."""
+    state = path_state(spark, f"{data_dir.rstrip('/')}/raw_panel.parquet")
+    return f"{checkpoint_root(spark).rstrip('/')}/panelrank/trained-{spec.name}-{state}"
+
+
+def trained_model(spark: SparkSession, data_dir: str, spec: ModelSpec) -> str:
+    """The output folder of the last full training on this panel in this application; trains when there is none."""
+    listed = _trained_models(spark, data_dir, spec)
+    if versioned.latest_version(spark, listed) is None:
+        train_model(spark, data_dir, spec)
+    return versioned.read_latest(spark, listed).first()["path"]
+
+
 def train_return_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, grid: dict | None = None,
                        params_path: str | None = None, bootstrap: bool = False) -> DataFrame:
     """The return model: tune over ``grid`` (full grid by default), fit, save and evaluate."""
@@ -271,25 +280,15 @@ def train_eps_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return train_model(spark, data_dir, EPS_MODEL, out_dir, grid, params_path, bootstrap)
 
 
-def train_return_model_quick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``train_return_model`` over ``QUICK_GRID``."""
-    return train_return_model(spark, data_dir, grid=QUICK_GRID)
-
-
-def train_eps_model_quick(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``train_eps_model`` over ``QUICK_GRID``."""
-    return train_eps_model(spark, data_dir, grid=QUICK_GRID)
-
-
-def reuse_eps_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the earnings model once, save the settings, then train again reusing them.
+def reuse_eps_settings(spark: SparkSession, data_dir: str, trained: str | None = None) -> DataFrame:
+    """Train the earnings model again with the settings that an earlier training saved.
 
+    ``trained`` is that training's output folder (see ``trained_model`` for the default).
     Returns the settings the second run used (read back from its output).
     """
-    first = work_path(spark, "eps_model_tuned")
-    train_eps_model(spark, data_dir, out_dir=first, grid=QUICK_GRID)
     second = work_path(spark, "eps_model_reused")
-    train_eps_model(spark, data_dir, out_dir=second, params_path=f"{first}/settings")
+    trained = trained or trained_model(spark, data_dir, EPS_MODEL)
+    train_eps_model(spark, data_dir, second, params_path=f"{trained}/settings")
     return tuned_frame(spark, load_settings(spark, f"{second}/settings"))
 
 
@@ -319,19 +318,13 @@ def score_snapshot(
 ) -> DataFrame:
     """Score every snapshot security with the saved return and earnings ensembles.
 
-    Without model paths both models are first trained (quick grid) into fresh
-    folders.  Fails if a model or the snapshot is missing, or if a snapshot
+    Without model paths the last models trained on the same panel are used (see
+    ``trained_model``).  Fails if a model or the snapshot is missing, or if a snapshot
     column is entirely missing.  Output is ordered by Score descending, ties by
     Ticker, and written (replacing an earlier one).
     """
-    if return_model_path is None:
-        d = work_path(spark, "return_model")
-        train_return_model(spark, data_dir, out_dir=d, grid=QUICK_GRID)
-        return_model_path = f"{d}/model"
-    if eps_model_path is None:
-        d = work_path(spark, "eps_model")
-        train_eps_model(spark, data_dir, out_dir=d, grid=QUICK_GRID)
-        eps_model_path = f"{d}/model"
+    return_model_path = return_model_path or f"{trained_model(spark, data_dir, RETURN_MODEL)}/model"
+    eps_model_path = eps_model_path or f"{trained_model(spark, data_dir, EPS_MODEL)}/model"
     for p in (return_model_path, eps_model_path):
         if not path_exists(spark, p):
             raise FileNotFoundError(f"model not found: {p}")
@@ -348,14 +341,11 @@ def score_snapshot(
 def rank_snapshot_forest(spark: SparkSession, data_dir: str, return_model_path: str | None = None) -> DataFrame:
     """Rank snapshot securities by the saved return ensemble's score alone, highest first.
 
-    Without a model path the return model is first trained (quick grid) into a
-    fresh folder.  Rank 1 is the highest score; ties go to the lower Ticker.
+    Without a model path the last return model trained on the same panel is used
+    (see ``trained_model``).  Rank 1 is the highest score; ties go to the lower Ticker.
     Ranks are numbered by a distributed sort, not a single-partition window.
     """
-    if return_model_path is None:
-        d = work_path(spark, "return_model")
-        train_return_model(spark, data_dir, out_dir=d, grid=QUICK_GRID)
-        return_model_path = f"{d}/model"
+    return_model_path = return_model_path or f"{trained_model(spark, data_dir, RETURN_MODEL)}/model"
     if not path_exists(spark, return_model_path):
         raise FileNotFoundError(f"model not found: {return_model_path}")
     model = ForestEnsembleModel.load(return_model_path)
@@ -521,7 +511,7 @@ def bootstrap_model(spark: SparkSession, data_dir: str, spec: ModelSpec, replica
                     params_path: str | None = None) -> DataFrame:
     """Tuned settings (loaded or tuned over ``grid``), then the bootstrap interval report."""
     split = split_table(spark, data_dir, spec)
-    tuned = tuned_settings(spark, split, spec, grid or QUICK_GRID, params_path)
+    tuned = tuned_settings(spark, split, spec, grid, params_path)
     out = work_path(spark, f"{spec.name}_bootstrap")
     return run_bootstrap(spark, split, spec, tuned.settings, out, replicates, forest_replicates)
 
@@ -536,23 +526,27 @@ def bootstrap_eps_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return bootstrap_model(spark, data_dir, EPS_MODEL)
 
 
-def write_model_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_model_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trained: dict[str, str] | None = None,
+    replicates: int = 1000,
+) -> DataFrame:
     """Store both models' hold-out metrics and the baselines' bootstrap intervals as report tables.
 
     Intervals of the ensembles take thousands of forest fits; ``bootstrap_return_model``
-    and ``bootstrap_eps_model`` compute them.
+    and ``bootstrap_eps_model`` compute them.  ``trained`` names the output folder of
+    each model's training (see ``trained_model`` for the default).
 
     Returns the listing (report, path, rows) of what was written.
     """
     out_dir = out_dir or work_path(spark, "reports")
+    trained = trained or {s.name: trained_model(spark, data_dir, s) for s in (RETURN_MODEL, EPS_MODEL)}
     listing = []
     for spec in (RETURN_MODEL, EPS_MODEL):
         split = split_table(spark, data_dir, spec)
-        tuned = tuned_settings(spark, split, spec, QUICK_GRID)
-        model = ForestEnsemble(spec.features, spec.label, tuned.settings, members=MEMBERS).fit(train_rows(split))
         metrics_path = f"{out_dir}/{spec.name}_metrics"
-        compare_on_split(split, spec, model).write.mode("overwrite").parquet(metrics_path)
-        baselines = baseline_bootstrap(spark, split, spec, f"{out_dir}/{spec.name}_bootstrap")
+        measured = spark.read.parquet(f"{trained[spec.name]}/metrics")
+        measured.write.mode("overwrite").parquet(metrics_path)
+        baselines = baseline_bootstrap(spark, split, spec, f"{out_dir}/{spec.name}_bootstrap", replicates)
         intervals = metric_intervals_of(baselines["metrics"])
         intervals_path = f"{out_dir}/{spec.name}_intervals"
         intervals.write.mode("overwrite").parquet(intervals_path)

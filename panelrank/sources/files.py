@@ -6,6 +6,8 @@ works on a local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +40,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/{SUCCESS_MARKER}")
 
 
+def path_state(spark: SparkSession, path: str) -> str:
+    """A short text that changes when the file or folder at ``path`` is replaced or written to."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
+    size, changed = fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()
+    return hashlib.md5(f"{p.toString()}|{size}|{changed}".encode()).hexdigest()[:16]
+
+
 def read_csv_panel(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV export with a header under an explicit schema.
 

@@ -19,7 +19,7 @@ from panelrank.operators.bootstrap import (
 )
 from panelrank.operators.ensemble import ForestEnsemble, ForestEnsembleModel, ForestSettings, assemble
 from panelrank.operators.sampling import bootstrap_weights, split_train_test
-from panelrank.operators.tuning import FULL_GRID, distinct_candidates, tune_forest
+from panelrank.operators.tuning import FULL_GRID, distinct_candidates, forest_nodes, score_sizes, tune_forest
 
 KEYS = ["Date", "Ticker"]
 
@@ -230,3 +230,87 @@ def test_forest_ranking_of_the_snapshot(spark, small_dir, tmp_path):
     assert np.allclose(got["Score"], direct["prediction"], rtol=1e-12)
     with pytest.raises(FileNotFoundError):
         models.rank_snapshot_forest(spark, small_dir, return_model_path=str(tmp_path / "missing"))
+
+
+def test_one_fit_scores_smaller_forests(spark, panel):
+    """The first trees of a deep forest, cut at a level, against a forest grown to that level."""
+    features = ["a", "b", "c"]
+    data = assemble(panel, features).coalesce(1).persist()
+    deep = ForestSettings(6, 8, 2, "all").regressor(3, "y", 5).fit(data)
+    got = score_sizes(forest_nodes(spark, deep), data, features, "y", [0, 3, 8], [1, 2, 6])
+    assert len(got) == 9
+    y = data.toPandas()["y"].to_numpy()
+    for depth in (3, 8):
+        trees = ForestSettings(6, depth, 2, "all").regressor(3, "y", 5).fit(data).trees
+        scored = data
+        for i, tree in enumerate(trees):
+            scored = tree.copy().setPredictionCol(f"t{i}").transform(scored)
+        pdf = scored.toPandas()
+        for k in (1, 2, 6):
+            pred = pdf[[f"t{i}" for i in range(k)]].mean(axis=1)
+            direct = 1 - ((pdf.y - pred) ** 2).sum() / ((y - y.mean()) ** 2).sum()
+            assert got[depth, k] == pytest.approx(direct, rel=1e-9)
+    data.unpersist()
+
+
+def test_search_with_a_single_validation_set(panel):
+    grid = {"num_trees": [3, 20], "max_depth": [1, 6], "min_leaf": [2], "max_features": ["all"]}
+    tuned = tune_forest(panel, ["a", "b", "c"], "y", grid=grid, method="single_split")
+    assert tuned.max_depth_reported == 6 and 0.5 < tuned.cv_r2 <= 1
+    with pytest.raises(ValueError, match="unknown search method"):
+        tune_forest(panel, ["a", "b", "c"], "y", grid=grid, method="guess")
+
+
+def test_forest_bootstrap_equals_direct_fits_and_resumes(spark, panel, tmp_path):
+    from panelrank.operators.bootstrap import bootstrap_forests
+
+    features, settings = ["a", "b", "c"], ForestSettings(4, 4, 2, "all")
+    split = split_train_test(panel, 0.2, 42).persist()
+    train, test = split.filter(~F.col("is_test")), split.filter("is_test")
+    weights = bootstrap_weights(train, replicates=5, seed=3).persist()
+    args = (train.select(*KEYS, *features, "y"), test, weights, features, "y", KEYS, settings)
+    bootstrap_forests(*args, [1, 2], str(tmp_path), members=2)
+    first = sorted(map(tuple, spark.read.parquet(f"{tmp_path}/ensemble_residuals/rep_000001").collect()))
+    resid, imps = bootstrap_forests(*args, [1, 2, 3], str(tmp_path), members=2)
+    assert first == sorted(map(tuple, resid.filter("replicate = 1").collect()))
+    assert resid.count() == 3 * test.count() and imps.count() == 3 * 2 * 3
+    got = resid.toPandas()
+    for r in (1, 2, 3):
+        rows = train.join(weights.filter(F.col("replicate") == r).drop("replicate"), on=KEYS)
+        model = ForestEnsemble(features, "y", settings, 2, 7 + 1000 * r, KEYS, 1).fit(rows, weight="weight")
+        direct = model.transform(test, "p").toPandas().sort_values(KEYS)["p"].to_numpy()
+        assert np.allclose(got[got.replicate == r].sort_values(KEYS)["prediction"].to_numpy(), direct, rtol=1e-9)
+
+
+def test_training_scoring_and_reports(spark, small_dir, tmp_path):
+    """Both models with a small grid: what they write, the scored snapshot and the report tables."""
+    from panelrank.plans import models
+    from panelrank.plans.linear_jobs import snapshot_feature_job
+
+    grid = {"num_trees": [3, 6], "max_depth": [4], "min_leaf": [4], "max_features": ["all"]}
+    ret, eps = str(tmp_path / "ret"), str(tmp_path / "eps")
+    for train, out in ((models.train_return_model, ret), (models.train_eps_model, eps)):
+        metrics = {r.model: r for r in train(spark, small_dir, out, grid=grid).collect()}
+        assert set(metrics) == {"ensemble", "ols", "mean"}
+        assert all(m.rmse >= 0 and m.r2 <= 1 for m in metrics.values()) and metrics["mean"].r2 <= 1e-12
+        assert spark.read.parquet(f"{out}/importances").count() == 11
+        assert spark.read.parquet(f"{out}/correlations").count() == 121
+
+    scored = models.score_snapshot(spark, small_dir, f"{ret}/model", f"{eps}/model", str(tmp_path / "scored"))
+    rows = scored.toPandas()
+    feats = snapshot_feature_job(spark, small_dir)
+    model = ForestEnsembleModel.load(f"{ret}/model")
+    direct = model.transform(feats, "s").toPandas().set_index("Ticker")["s"]
+    assert len(rows) == len(direct) and np.allclose(rows["Score"], direct[rows["Ticker"]], rtol=1e-12)
+    order = list(zip(-rows["Score"], rows["Ticker"]))
+    assert order == sorted(order)
+
+    reused = models.reuse_eps_settings(spark, small_dir, trained=eps).first()
+    kept = models.load_settings(spark, f"{eps}/settings")
+    assert (reused.num_trees, reused.min_leaf, reused.cv_r2) == (kept.settings.num_trees, 4, kept.cv_r2)
+
+    listing = models.write_model_reports(spark, small_dir, str(tmp_path / "reports"), {"return": ret, "eps": eps}, 20)
+    counts = {r.report: r.rows for r in listing.collect()}
+    assert counts == {"return_metrics": 3, "return_intervals": 4, "eps_metrics": 3, "eps_intervals": 4}
+    for r in spark.read.parquet(f"{tmp_path}/reports/return_intervals").collect():
+        assert r.lower <= r.upper
