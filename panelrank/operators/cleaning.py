@@ -8,17 +8,16 @@ Design notes for large inputs
 * Interpolation is a per-security window.  After deduplication a security has at
   most one row per date, so a window group is bounded by the calendar (a few
   thousand rows for daily data), whatever the size of the table.
-* Per-date means are a tiny aggregate (one row per distinct date) joined back on
-  ``Date``; adaptive execution turns that join into a broadcast after measuring
-  the aggregate, and falls back to a shuffle join if it is ever large.  A window
-  partitioned by ``Date`` is avoided on purpose: it would put a whole
-  cross-section into one task.
+* Per-date means have one row per distinct date, which the calendar bounds, so
+  they are broadcast and the panel is never shuffled on ``Date``: a window or a
+  shuffle join by date would put a whole cross-section into one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelrank import schema as S
 
@@ -50,7 +49,7 @@ def dedupe_keep_last(
 def interpolate_linear(
     df: DataFrame,
     columns: list[str],
-    by: str = S.TICKER,
+    by: str | list[str] = S.TICKER,
     order_by: str = S.DATE,
 ) -> DataFrame:
     """Fill gaps of each series linearly by row position.
@@ -98,6 +97,18 @@ def group_means(df: DataFrame, columns: list[str], by: list[str]) -> DataFrame:
     return df.groupBy(*by).agg(*[F.avg(c).alias(f"__mean_{i}") for i, c in enumerate(columns)])
 
 
+def join_group_stats(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
+    """Add one-row-per-group ``stats`` to ``df``.
+
+    Groups made of dates alone are few, whatever the table's size, so their
+    statistics are broadcast.  For other keys the join is left to adaptive
+    execution, which measures the statistics first.
+    """
+    if all(isinstance(df.schema[c].dataType, T.DateType) for c in by):
+        stats = F.broadcast(stats)
+    return df.join(stats, on=by, how="left")
+
+
 def impute_group_mean(df: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
     """Fill each missing cell with that column's mean over rows of the same group.
 
@@ -105,7 +116,7 @@ def impute_group_mean(df: DataFrame, columns: list[str], by: list[str] | None =
     """
     by = by or [S.DATE]
     means = group_means(df, columns, by)
-    joined = df.join(means, on=by, how="left")
+    joined = join_group_stats(df, means, by)
     filled = {c: F.coalesce(F.col(c), F.col(f"__mean_{i}")) for i, c in enumerate(columns)}
     return joined.withColumns(filled).select(*df.columns)
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank import schema as S
+from panelrank.operators.cleaning import join_group_stats
 
 
 def _stats_aggs(columns: list[str]) -> list[Column]:
@@ -46,13 +47,12 @@ def zscore_by_group(
 ) -> DataFrame:
     """Add ``<column><suffix>`` z-scores computed within each group of ``by``.
 
-    The statistics are one row per group; they are joined back on the group
-    keys (adaptive execution broadcasts them when they are small, which they
-    are for dates).
+    The statistics are one row per group, joined back on the group keys (see
+    ``join_group_stats``).
     """
     by = by or [S.DATE]
     stats = df.groupBy(*by).agg(*_stats_aggs(columns))
-    joined = df.join(stats, on=by, how="left")
+    joined = join_group_stats(df, stats, by)
     n = F.col("__n")
     out = {
         f"{c}{suffix}": _z(F.col(c), n, F.col(f"__k{i}"), F.col(f"__m{i}"), F.col(f"__v{i}"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelrank import schema as S
 
 
-def series_window(by: str = S.TICKER, order_by: str = S.DATE) -> WindowSpec:
+def series_window(by: str | list[str] = S.TICKER, order_by: str = S.DATE) -> WindowSpec:
     return Window.partitionBy(by).orderBy(order_by)
 
 

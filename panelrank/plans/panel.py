@@ -21,8 +21,16 @@ from panelrank.operators.cleaning import (
 
 def clean_panel(raw: DataFrame, fields: list[str] | None = None) -> DataFrame:
     """Raw panel (with or without ``ingest_seq``) -> clean panel (Date, Ticker, fields)."""
-    fields = fields or S.PANEL_FIELDS
-    deduped = dedupe_keep_last(raw, S.PANEL_KEYS)
-    filled = interpolate_linear(deduped, fields)
-    imputed = impute_group_mean(filled, fields, [S.DATE])
-    return drop_incomplete(imputed.select(*S.PANEL_KEYS, *fields))
+    return complete_panel(dedupe_keep_last(raw, S.PANEL_KEYS), fields)
+
+
+def complete_panel(deduped: DataFrame, fields: list[str] | None = None, view: list[str] | None = None) -> DataFrame:
+    """Fill the gaps of a panel with unique keys and drop what stays incomplete.
+
+    ``view`` names columns that tell apart several panels kept in one table;
+    each is filled from its own rows only.
+    """
+    fields, view = fields or S.PANEL_FIELDS, view or []
+    filled = interpolate_linear(deduped, fields, [*view, S.TICKER])
+    imputed = impute_group_mean(filled, fields, [*view, S.DATE])
+    return drop_incomplete(imputed.select(*view, *S.PANEL_KEYS, *fields))

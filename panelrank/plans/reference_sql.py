@@ -383,3 +383,64 @@ h AS (SELECT Date, Ticker, {_SPLIT_HASH} AS u, count(*) OVER () AS n FROM t)
 SELECT Date, Ticker,
   row_number() OVER (ORDER BY u, Date, Ticker) <= ceil(0.2 * n) AS is_test
 FROM h"""
+
+# ----------------------------------------------------------------- audits and studies
+
+FEED_REVISIONS_SQL = f"""WITH {OBS_CTE},
+once AS (SELECT DISTINCT * FROM obs),
+pairs AS (SELECT field, year(Date) AS year, value, lead(value) OVER w AS later, lead(1) OVER w AS followed
+  FROM once WINDOW w AS (PARTITION BY Ticker, Date, field ORDER BY ingest_seq))
+SELECT field, CAST(year AS INTEGER) AS year, count(*) AS deliveries,
+  count(*) FILTER (followed = 1 AND value IS DISTINCT FROM later) AS revised,
+  count(*) FILTER (followed = 1 AND value IS NOT NULL AND later IS NULL) AS to_missing,
+  count(*) FILTER (followed = 1 AND value IS NULL AND later IS NOT NULL) AS from_missing,
+  avg(abs(later - value)) FILTER (later <> value) AS mean_abs_change,
+  avg(abs(later - value) / abs(value)) FILTER (later <> value AND value <> 0) AS mean_rel_change
+FROM pairs GROUP BY ALL"""
+
+_SYMBOL = "translate(split_part(Ticker, ' ', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+UNIVERSE_GAPS_SQL = f"""WITH {OBS_CTE},
+known AS (SELECT DISTINCT Ticker, {_SYMBOL} AS symbol FROM obs
+  WHERE value IS NOT NULL AND Date <= DATE '2021-06-30' AND field IN ({", ".join(f"'{f}'" for f in SNAP)})),
+u AS (SELECT Ticker, {_SYMBOL} AS symbol, Ticker IN (SELECT Ticker FROM fetch_errors) AS failed FROM ({UNIVERSE_SQL})),
+gaps AS (SELECT *, CASE WHEN NOT failed THEN (SELECT min(Ticker) FROM known k WHERE k.symbol = u.symbol) END AS feed_ticker
+  FROM u WHERE failed OR Ticker NOT IN (SELECT Ticker FROM known))
+SELECT Ticker, CASE WHEN failed THEN 'vendor error' WHEN feed_ticker IS NOT NULL THEN 'name mismatch'
+  ELSE 'no data' END AS reason, feed_ticker FROM gaps"""
+
+_RANK = "rank() OVER (PARTITION BY Date, feature ORDER BY {0}) + (count(*) OVER (PARTITION BY Date, feature, {0}) - 1) / 2.0"
+
+FACTOR_PERFORMANCE_SQL = f"""WITH t AS ({RETURN_TRAINING_TABLE_SQL}),
+long AS (UNPIVOT (SELECT Date, Ticker, ForwardReturn, LogReturn, {_cols(S.FEATURES)} FROM t)
+  ON {_cols(S.FEATURES)} INTO NAME feature VALUE value),
+r AS (SELECT *, {_RANK.format("value")} AS rx, {_RANK.format("ForwardReturn")} AS ry,
+    ceil(5.0 * row_number() OVER (PARTITION BY Date, feature ORDER BY value, Ticker)
+      / count(*) OVER (PARTITION BY Date, feature)) AS fifth
+  FROM long)
+SELECT Date, feature, count(*) AS securities,
+  CASE WHEN var_pop(rx) > 0 AND var_pop(ry) > 0 THEN corr(rx, ry) END AS rank_corr,
+  avg(LogReturn) FILTER (fifth = 1) AS low_return, avg(LogReturn) FILTER (fifth = 5) AS high_return
+FROM r GROUP BY Date, feature"""
+
+FEATURE_DRIFT_SQL = f"""WITH t AS ({RETURN_TRAINING_TABLE_SQL}), s AS ({SNAPSHOT_FEATURES_SQL}),
+long AS (
+  SELECT feature, value, 1 AS old FROM (UNPIVOT (SELECT {_cols(S.FEATURES)} FROM t) ON * INTO NAME feature VALUE value)
+  UNION ALL
+  SELECT feature, value, 0 FROM (UNPIVOT (SELECT {_cols(S.FEATURES)} FROM s) ON * INTO NAME feature VALUE value)),
+steps AS (SELECT feature, sum(old) OVER w / sum(old) OVER p AS f, sum(1 - old) OVER w / sum(1 - old) OVER p AS g
+  FROM long WINDOW w AS (PARTITION BY feature ORDER BY value), p AS (PARTITION BY feature))
+SELECT feature, median(value) FILTER (old = 1) AS training_median, median(value) FILTER (old = 0) AS snapshot_median,
+  (SELECT max(abs(f - g)) FROM steps WHERE steps.feature = long.feature) AS distance
+FROM long GROUP BY feature"""
+
+SURVIVORSHIP_BIAS_SQL = f"""WITH feed AS ({YEARLY_FEED_SQL}),
+p AS (SELECT Ticker, year(Date) AS year, PX_LAST AS price FROM feed),
+r AS (SELECT a.year, a.Ticker, a.price / b.price - 1 AS ret FROM p a JOIN p b ON a.Ticker = b.Ticker AND a.year = b.year + 1
+  WHERE a.price IS NOT NULL AND b.price <> 0),
+own AS (SELECT r.* FROM r JOIN ({INDEX_MEMBERS_BY_YEAR_SQL}) m ON m.year = r.year AND m.Ticker = r.Ticker),
+cur AS (SELECT * FROM r WHERE Ticker IN ({INDEX_MEMBERS_SQL}))
+SELECT CAST(y AS INTEGER) AS year,
+  (SELECT count(*) FROM own WHERE year = y) AS own_members, (SELECT median(ret) FROM own WHERE year = y) AS own_return,
+  (SELECT count(*) FROM cur WHERE year = y) AS current_members, (SELECT median(ret) FROM cur WHERE year = y) AS current_return
+FROM range(2010, 2020) t(y)"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from panelrank.plans import history, linear_jobs, models
+from panelrank.plans import audits, history, linear_jobs, models, studies
 from panelrank.plans import reference_sql as R
 
 from helpers import assert_same_rows, sql_rows
@@ -51,6 +51,11 @@ CASES = [
     (linear_jobs.snapshot_feature_job, R.SNAPSHOT_FEATURES_SQL),
     (linear_jobs.snapshot_momentum_job, R.SNAPSHOT_MOMENTUM_SQL),
     (models.split_job, R.RETURN_SPLIT_SQL),
+    (audits.feed_revisions, R.FEED_REVISIONS_SQL),
+    (audits.universe_gaps, R.UNIVERSE_GAPS_SQL),
+    (studies.factor_performance, R.FACTOR_PERFORMANCE_SQL),
+    (studies.feature_drift, R.FEATURE_DRIFT_SQL),
+    (studies.survivorship_bias, R.SURVIVORSHIP_BIAS_SQL),
 ]
 
 
