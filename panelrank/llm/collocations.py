@@ -7,7 +7,8 @@ occurrences of frequent groups for the next round.  Every relation is written an
 read again, so a lost executor costs a reread.
 
 An occurrence relation is stored in slices: one row holds the occurrences of some
-documents of one language as arrays.  Positions are numbered through, with a gap
+documents of one language as arrays.  Words and phrases go by 64-bit names, which
+differ between languages.  Positions are numbered through, with a gap
 after each piece, so two occurrences with neighbouring positions are in one piece.
 A piece never leaves its slice, so the join needs no shuffle; only counts are
 shuffled, after each slice has added up its own.
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelrank.llm.intermediate import saved
+from panelrank.llm.intermediate import saved, settings
 from panelrank.llm.words import mix, text_chunks, word_names
 
 MIN_COUNT = 30
@@ -35,13 +36,15 @@ LONGEST = 4
 COVERED_PERCENT = 80
 TOP = 2000
 FILTER_WORDS = 1 << 19  # 64-bit words, and so rows brought to the driver, of the table of frequent groups
-CHUNK = 8 << 20  # bytes of text counted together
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 BREAK = b"."
 TABLE = bytes.maketrans(BREAKS + bytes(range(65, 91)) + b"\t", BREAK * len(BREAKS) + bytes(range(97, 123)) + b" ")
-COUNTS = "lang string, head long, last long, found long"
-OCCURRENCES = "lang string, places binary, names binary, lasts binary"
+COUNTS = "head long, last long, found long"
+OCCURRENCES = "places binary, names binary, lasts binary"
+# Rows held at once: the words of a text take far more room than the text, and a slice takes megabytes.
+FEW_TEXTS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}
+FEW_SLICES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "2", "spark.sql.parquet.columnarReaderBatchSize": "2"}
 
 
 def lower_words(text: bytes) -> list[bytes]:
@@ -49,40 +52,39 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.translate(TABLE).replace(BREAK, b" . ").split(b" ")
 
 
-def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-    """Words of some documents of one language at a time, in order, pieces set apart."""
-    for batch, texts in text_chunks(batches, limit=CHUNK):
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray, np.ndarray]]:
+    """Words of some documents of one language at a time, in order, pieces set apart, and the distinct words' names."""
+    for batch, texts in text_chunks(batches):
         langs = batch.column("lang").to_pylist()
         for lang in dict.fromkeys(langs):
             joined = BREAK.join(t for t, other in zip(texts, langs, strict=True) if other == lang)
             words = pa.array(lower_words(joined), pa.binary())
-            yield lang, words.filter(pa.compute.not_equal(words, b"")).dictionary_encode()
+            words = words.filter(pa.compute.not_equal(words, b"")).dictionary_encode()
+            yield lang, words, mix(word_names(words.dictionary.to_pylist()), word_names([(lang or "").encode()]))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, words in _by_language(batches):
+    for lang, words, names in _by_language(batches):
         counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
         table = pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(counts), pa.string()), words.dictionary.cast(pa.string()),
-             pa.array(word_names(words.dictionary.to_pylist()).view(np.int64)), pa.array(counts)],
+             pa.array(names.view(np.int64)), pa.array(counts)],
             names=["lang", "word", "name", "found"],
         )
         yield table.filter(pa.compute.not_equal(words.dictionary, BREAK))
 
 
-def _slice(lang: str, places: np.ndarray, names: np.ndarray, lasts: np.ndarray) -> pa.RecordBatch:
-    columns = [places.astype(np.int32), names, lasts]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang], pa.string()), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-        names=["lang", "places", "names", "lasts"],
-    )
+def _slice(places: np.ndarray, names: np.ndarray, lasts: np.ndarray | None) -> pa.RecordBatch:
+    columns = [places.astype(np.int32).tobytes(), names.tobytes(), b"" if lasts is None else lasts.tobytes()]
+    return pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], names=["places", "names", "lasts"])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Each slice's places, phrase names and last words' names; single words are their own last words."""
     for batch in batches:
-        for lang, places, names, lasts in zip(*batch.columns, strict=True):
-            yield (lang.as_py(), np.frombuffer(places.as_buffer(), np.int32),
-                   *(np.frombuffer(c.as_buffer(), np.uint64) for c in (names, lasts)))
+        for row in zip(*batch.columns, strict=True):
+            places, names, lasts = (np.frombuffer(c.as_buffer(), t) for c, t in zip(row, (np.int32, np.uint64, np.uint64)))
+            yield places, names, lasts if len(lasts) else names
 
 
 def _keep(names: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -92,16 +94,12 @@ def _keep(names: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 def _word_occurrences(shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, words in _by_language(batches):
-            distinct = words.dictionary.to_pylist()
-            names = word_names(distinct)
+        for _, words, names in _by_language(batches):
             frequent = _keep(mix(names, 1), shared.value)
-            if BREAK in distinct:
-                frequent[distinct.index(BREAK)] = False
+            frequent &= pa.compute.not_equal(words.dictionary, BREAK).to_numpy(zero_copy_only=False)
             indices = words.indices.to_numpy()
             places = np.flatnonzero(frequent[indices])
-            found = names[indices[places]]
-            yield _slice(lang, places, found, found)
+            yield _slice(places, names[indices[places]], None)
 
     return rows
 
@@ -113,23 +111,22 @@ def _neighbours(places: np.ndarray, names: np.ndarray, lasts: np.ndarray):
 
 
 def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, *occurrences in _slices(batches):
+    for occurrences in _slices(batches):
         _, heads, lasts = _neighbours(*occurrences)
         _, first, counts = np.unique(mix(heads, lasts), return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(first), pa.string()), pa.array(heads[first].view(np.int64)),
-             pa.array(lasts[first].view(np.int64)), pa.array(counts)],
-            names=["lang", "head", "last", "found"],
+            [pa.array(heads[first].view(np.int64)), pa.array(lasts[first].view(np.int64)), pa.array(counts)],
+            names=["head", "last", "found"],
         )
 
 
 def _longer_occurrences(shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, *occurrences in _slices(batches):
+        for occurrences in _slices(batches):
             places, heads, lasts = _neighbours(*occurrences)
             names = mix(heads, lasts)
             keep = _keep(mix(names, 1), shared.value)
-            yield _slice(lang, places[keep], names[keep], lasts[keep])
+            yield _slice(places[keep], names[keep], lasts[keep])
 
     return rows
 
@@ -164,21 +161,29 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     counted = texts.mapInArrow(_word_counts, "lang string, word string, name long, found long")
-    words = saved(counted.groupBy("lang", "word").agg(F.first("name").alias("name"), F.sum("found").alias("found")), "word-counts")
+    counted = counted.groupBy("lang", "word").agg(F.first("name").alias("name"), F.sum("found").alias("found"))
+    with settings(docs.sparkSession, FEW_TEXTS):
+        words = saved(counted, "word-counts")
     totals = words.groupBy("lang").agg(F.sum("found").alias("n"))
     level = words.where(F.col("found") >= min_count).select("lang", "name", F.array("word").alias("words"), "found")
-    tails = level.select("lang", F.col("name").alias("last"), F.col("words").alias("tail"))
+    tails = level.select(F.col("name").alias("last"), F.col("words").alias("tail"))
     levels = [level]
-    occurrences = saved(texts.mapInArrow(_word_occurrences(_bit_table(level)), OCCURRENCES), "occurrences")
+    occurrences = texts.mapInArrow(_word_occurrences(_bit_table(level)), OCCURRENCES)
+    with settings(docs.sparkSession, FEW_TEXTS):
+        occurrences = saved(occurrences, "occurrences")
     for length in range(2, longest + 1):
-        grown = occurrences.mapInArrow(_phrase_counts, COUNTS).groupBy("lang", "head", "last").agg(F.sum("found").alias("found"))
-        grown = grown.where(F.col("found") >= min_count).mapInArrow(_named, COUNTS + ", name long")
+        counts = occurrences.mapInArrow(_phrase_counts, COUNTS).groupBy("head", "last").agg(F.sum("found").alias("found"))
+        with settings(docs.sparkSession, FEW_SLICES):
+            counts = saved(counts.where(F.col("found") >= min_count), "phrase-counts")
+        grown = counts.mapInArrow(_named, COUNTS + ", name long")
         heads = level.select("lang", F.col("name").alias("head"), F.col("words").alias("start"))
-        grown = grown.join(heads, ["lang", "head"]).join(tails, ["lang", "last"])
+        grown = grown.join(heads, "head").join(tails, "last")
         level = saved(grown.select("lang", "name", F.concat("start", "tail").alias("words"), "found"), "phrases")
         levels.append(level)
         if length < longest:
-            occurrences = saved(occurrences.mapInArrow(_longer_occurrences(_bit_table(level)), OCCURRENCES), "occurrences")
+            longer = occurrences.mapInArrow(_longer_occurrences(_bit_table(level)), OCCURRENCES)
+            with settings(docs.sparkSession, FEW_SLICES):
+                occurrences = saved(longer, "occurrences")
     return reduce(DataFrame.union, levels).select("lang", "words", "found"), totals
 
 
