@@ -9,7 +9,10 @@ reach the overlap needed, or when it holds only sets already in the same group.
 Which sets meet is exact too.  Two sets with Jaccard similarity t differ in at
 most (1-t)/(1+t) of their joint size.  Cutting the name range into more parts
 than that leaves at least one part equal in both, so sets that agree on a whole
-part are candidates and no link can be missed.  They meet in the star of the
+part are candidates and no link can be missed.  For lower similarities the parts
+would be many and short.  There each set is known by the beginning of its sequence
+instead, with n-grams that are common in the corpus moved to the end: two similar
+sets share one of their first ``size - ceil(t * size) + 1`` n-grams.  They meet in the star of the
 smallest document that has the part.  Members that are similar to this document
 form groups first; the prefix trees then look for links between groups.  A star
 too large for one task is cut into blocks, and every pair of blocks that may
@@ -37,6 +40,9 @@ SPARE = 1  # further equal parts, so that one empty part can be ignored
 BLOCK_NGRAMS = 300_000  # n-grams in one block of a large cluster
 FILTER_WORDS = 1 << 18  # 64-bit words, and so broadcast rows, of the filter for texts that are needed again
 
+LEAST_FOR_PARTS = 90  # percent; below, sets meet through the beginnings of their sequences
+COMMON = 3  # documents of one chunk of text in which an n-gram counts as common
+
 PARTS = "key long, doc_id long, mate long, n_shingles long, whole boolean, part long"
 
 
@@ -81,8 +87,45 @@ def part_keys(names: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
 
 
-def _part_rows(n: int, percent: int):
-    """A row per document under its whole set's name, and one per part; each batch links its own repeats."""
+def first_keys(names: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """The first n-grams of a set, common ones last; similar sets share at least one."""
+    late = _has_bit(names, common)
+    count = len(names) + percent * len(names) // -100 + 1
+    return np.concatenate((names[~late], names[late]))[:count]
+
+
+def _has_bit(names: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return (table[(names >> np.uint64(6)) % np.uint64(len(table))] >> (names & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _common_bits(n: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_chunks(batches):
+            names, counts = np.unique(np.concatenate([ngram_set(t, n) for t in texts]), return_counts=True)
+            names = names[counts >= COMMON]
+            slots = ((names >> np.uint64(6)) % np.uint64(FILTER_WORDS)).astype(np.int64)
+            bits = (np.uint64(1) << (names & np.uint64(63))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(bits)], names=["slot", "bits"])
+
+    return rows
+
+
+def common_ngrams(docs: DataFrame, n: int) -> np.ndarray:
+    """Bits of n-grams that several documents near each other share, in a table of fixed size.
+
+    It only orders the n-grams, so a wrong bit costs time and no link.
+    """
+    bits = docs.mapInArrow(_common_bits(n), "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits")).toPandas()
+    table = np.zeros(FILTER_WORDS, dtype=np.uint64)
+    table[bits["slot"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
+    return table
+
+
+def _part_rows(n: int, percent: int, common=None):
+    """A row per document under its whole set's name, and one per part; each batch links its own repeats.
+
+    With a broadcast table of ``common`` n-grams, the first n-grams take the place of parts.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
@@ -94,7 +137,10 @@ def _part_rows(n: int, percent: int):
             yield _rows(keys, ids, mates, sizes, True)
             first = np.flatnonzero((keys == whole) & (sizes > 0))
             if len(first):
-                keys = [part_keys(sets[i], percent) for i in first]
+                if common is None:
+                    keys = [part_keys(sets[i], percent) for i in first]
+                else:
+                    keys = [first_keys(sets[i], percent, common.value) for i in first]
                 owners = np.repeat(ids[first], [len(k) for k in keys])
                 parts = np.concatenate(keys)
                 keys, _, mates = _linked(parts, owners, np.ones(len(parts), dtype=bool))
@@ -287,9 +333,10 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     docs = docs.where(F.col("doc_id").isNotNull())
+    common = None if percent >= LEAST_FOR_PARTS else docs.sparkSession.sparkContext.broadcast(common_ngrams(docs, n))
     first = F.min("doc_id").over(Window.partitionBy("key", "whole"))
     met = saved(
-        docs.mapInArrow(_part_rows(n, percent), PARTS)
+        docs.mapInArrow(_part_rows(n, percent, common), PARTS)
         .withColumns({"near": F.col("mate"), "mate": F.least("mate", first)})
         .where("whole OR mate < doc_id")
         .select("doc_id", "near", "mate", "n_shingles", "whole", F.coalesce("part", "key").alias("part")),

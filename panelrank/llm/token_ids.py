@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A cut before a space is safe unless white space stands on both sides of it.
-UNSAFE = re.compile(r"\s \s")
-MOST_WORDS = 400_000  # words remembered before the memory is emptied
+UNSAFE = re.compile(r"(?<=\s) (?=\s)")
+PRIVATE = range(0xE000, 0xF900)  # characters that may stand for such a space while a text is cut
+MOST_CHARS = 2_000_000  # of remembered words before the memory is emptied
 AT_ONCE = 5_000  # words in one call, whose results take far more room than their ids
 
 
@@ -28,6 +29,7 @@ class WordEncoder:
 
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
+        self.chars = 0
         self.sizes = np.empty(0, dtype=np.int64)
         self.ids = np.empty(0, dtype=np.int32)
 
@@ -39,6 +41,7 @@ class WordEncoder:
                 for i in range(0, len(new), AT_ONCE)
                 for e in self.tokenizer.encode_batch_fast(new[i : i + AT_ONCE], add_special_tokens=False)
             ]
+            self.chars += sum(map(len, new))
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
             self.sizes = np.concatenate((self.sizes, [len(e) for e in encoded]))
             self.ids = np.concatenate((self.ids, *encoded))
@@ -46,17 +49,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
-        if len(self.place) > MOST_WORDS:
+        if self.chars > MOST_CHARS:
             self._forget()
-        odd = [UNSAFE.search(t) is not None for t in texts]
-        words = pc.split_pattern(pa.array(["" if o else t for t, o in zip(texts, odd, strict=True)], pa.large_string()), " ")
+        mark = next(c for c in map(chr, PRIVATE) if not any(c in t for t in texts))
+        words = pc.split_pattern(pa.array([UNSAFE.sub(mark, t) for t in texts], pa.large_string()), " ")
         per_text = words.value_lengths().to_numpy(zero_copy_only=False)
         heads = np.cumsum(per_text) - per_text
         coded = words.flatten().dictionary_encode()
-        place = self._places([" " + w for w in coded.dictionary.to_pylist()])[coded.indices.to_numpy()]
-        # A text's first word has no space before it; an unsafe text counts as one word.
-        flat = coded.dictionary.take(coded.indices.take(pa.array(heads))).to_pylist()
-        place[heads] = self._places([t if o else w for t, w, o in zip(texts, flat, odd, strict=True)])
+        distinct = [w.replace(mark, " ") for w in coded.dictionary.to_pylist()]
+        indices = coded.indices.to_numpy()
+        place = self._places([" " + w for w in distinct])[indices]
+        # A text's first word has no space before it.
+        place[heads] = self._places([distinct[i] for i in indices[heads]])
         sizes = self.sizes[place]
         starts = (np.cumsum(self.sizes) - self.sizes)[place]
         ends = np.cumsum(sizes)

@@ -34,6 +34,8 @@ MAGIC = b"WVM1"
 STEP = 512  # bits between stored counts of ones
 SHARD_TOKENS = 4_000_000
 END_ID = 0
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_ROWS = 1000  # texts sent to a Python worker at once; a shard holds one such batch at least
 READ = "path string, doc_id long, before long, n_tokens long, ids_crc32 long"
 
 
@@ -179,7 +181,8 @@ def _read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def write_token_shards(
-    docs: DataFrame, path: str, tokenizer: str, order: Column | None = None, shard_tokens: int = SHARD_TOKENS
+    docs: DataFrame, path: str, tokenizer: str, order: Column | None = None, shard_tokens: int = SHARD_TOKENS,
+    batch_rows: int = BATCH_ROWS,
 ) -> None:
     """Encode every whole text and write the ids, in ascending ``doc_id`` or another order, as shard files.
 
@@ -191,7 +194,7 @@ def write_token_shards(
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), order.alias("place"))
     rows = rows.where(F.col("doc_id").isNotNull()).repartitionByRange("place").sortWithinPartitions("place")
     shards = rows.select("doc_id", "text").mapInArrow(_write_shards(tokenizer, shard_tokens), "value binary")
-    with settings(docs.sparkSession, {SHUFFLE_CLEANUP: "true"}):
+    with settings(docs.sparkSession, {SHUFFLE_CLEANUP: "true", ARROW_ROWS: str(batch_rows)}):
         shards.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 
@@ -199,9 +202,14 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     """Each document's place in the whole sequence of ids, its length and a checksum, decoded from the files."""
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     documents = files.select("path", "content").mapInArrow(_read_shards, READ)
-    shards = documents.groupBy("path").agg(F.sum("n_tokens").alias("size"))
-    # File names follow the order of the partitions; there is one short row per shard.
-    offsets = shards.select("path", (F.sum("size").over(Window.orderBy(F.length("path"), "path")) - F.col("size")).alias("offset"))
+    # File names hold the numbers of the partition and of the shard within it.
+    part, shard = (F.regexp_extract("path", r"part-(\d+)-[^/]*-c(\d+)[^/]*$", i).cast("long") for i in (1, 2))
+    shards = documents.groupBy("path").agg(F.sum("n_tokens").alias("size")).withColumns({"part": part, "shard": shard})
+    earlier = F.sum("size").over(Window.partitionBy("part").orderBy("shard")) - F.col("size")
+    parts = shards.groupBy("part").agg(F.sum("size").alias("held"))
+    # One row per partition.
+    parts = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("ahead"))
+    offsets = shards.withColumn("earlier", earlier).join(parts, "part").select("path", (F.col("ahead") + F.col("earlier")).alias("offset"))
     return documents.join(offsets, "path").select(
         "doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
     )

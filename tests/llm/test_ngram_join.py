@@ -2,14 +2,14 @@ import random
 
 import numpy as np
 
-from panelrank.llm.ngram_join import link_sets, similar_documents
+from panelrank.llm.ngram_join import first_keys, link_sets, similar_documents
 
 
-def shingles(text):
+def shingles(text, n=3):
     words = (text or "").encode().lower().split()
-    if len(words) < 3:
+    if len(words) < n:
         return {tuple(words)} if words else set()
-    return {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
+    return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
 
 
 def components(sets, percent):
@@ -55,6 +55,27 @@ def test_components_match_brute_force(spark):
     assert {r.doc_id: r.component_id for r in got} == components(sets, 90)
 
 
+def test_lower_similarity_matches_brute_force(spark):
+    rng = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = []
+    for length in [4, 5, 9, 15, 40, 90, 300]:
+        for _ in range(5):
+            base = [f"w{rng.randrange(4000)}" for _ in range(length)]
+            for _ in range(8):
+                text = edited(rng, base, rng.randrange(max(1, length // 30) + 1))
+                rows.append((len(rows), f"{text} {passage}" if rng.random() < 0.3 else text))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    sets = {k: shingles(t, 5) for k, t in rows}
+    got = similar_documents(df, n=5, percent=80).collect()
+    assert {r.doc_id: r.component_id for r in got} == components(sets, 80)
+
+
+def test_keys_grow_in_proportion_to_the_text():
+    names = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 100_000).astype(np.uint64))
+    assert len(first_keys(names, 80, np.zeros(1 << 18, dtype=np.uint64))) == len(names) // 5 + 1
+
+
 def test_near_copies_of_repeated_versions_are_linked(spark):
     rng = random.Random(5)
     base = [f"w{i}" for i in range(500)]

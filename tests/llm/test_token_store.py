@@ -5,12 +5,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from panelrank.llm.intermediate import settings
 from panelrank.llm.token_ids import WordEncoder
 from panelrank.llm.token_store import WaveletMatrix, read_token_shards, tokenizer_path, write_token_shards
 from panelrank.session import work_path
 
 TEXTS = ["", " ", "a", "a  b", "a   b", "one two\n three \n four", "x\n \ny", " lead", "trail ", "tab\t \tq", "don't  stop", "é ü   z",
-         "the the the", "12 345 +1 (2)", "\n\n a", "a \n"]
+         "the the the", "12 345 +1 (2)", "\n\n a", "a \n", "def f():\n    return  1\n\n    \n\tx", "\ue000  \ue001   b \ue000"]
 
 
 def test_words_encode_like_whole_texts():
@@ -46,6 +47,19 @@ def test_files_hold_every_document_in_order(spark):
         expected.append((doc_id, start, len(ids), crc32(ids.tobytes())))
         start += len(ids)
     assert sorted(tuple(r) for r in read_token_shards(spark, path).collect()) == expected
+
+
+def test_many_shards_in_a_partition_keep_their_order(spark):
+    docs = spark.range(2300).selectExpr("id AS doc_id", "'a' AS text")
+    path = work_path(spark, "small-shards")
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}):
+        write_token_shards(docs, path, tokenizer_path(), shard_tokens=1, batch_rows=1)
+    found = read_token_shards(spark, path).collect()
+    assert len(found) == 2300 and all(r.start == 2 * r.doc_id for r in found)
+
+
+def test_no_documents_give_no_shards(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
     empty = work_path(spark, "no-shards")
-    write_token_shards(docs.limit(0), empty, tokenizer_path())
+    write_token_shards(docs, empty, tokenizer_path())
     assert read_token_shards(spark, empty).count() == 0
