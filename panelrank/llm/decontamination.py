@@ -166,9 +166,9 @@ class ItemIndex:
             passage = texts[text][start : start + 2 * self.longest]
             for item, score in self.search(set(passage)):
                 item_id, question, answer = self.items[item]
-                shares = [_share(part, passage) for part in (question, answer)]
+                at, shares = _best_stretch(question, answer, passage)
                 if min(shares) >= overlap and ((text, item_id) not in found or found[text, item_id][1] < score):
-                    found[text, item_id] = (start, score, *shares)
+                    found[text, item_id] = (start + at, score, *shares)
         return found
 
 
@@ -180,6 +180,20 @@ def _maxima(posting: list[tuple[int, float]]) -> dict[int, float]:
     return best
 
 
+def _best_stretch(question: list[bytes], answer: list[bytes], passage: list[bytes]) -> tuple[int, list[float]]:
+    """Where an item is most complete, and the shares of its parts there.
+
+    Stretches are twice as long as the item and start one item apart, so a copy lies
+    inside one of them, and words scattered over a longer passage don't add up.
+    """
+    length = len(question) + len(answer)
+    places = []
+    for at in range(0, max(1, len(passage) - length), length):
+        stretch = passage[at : at + 2 * length]
+        places.append((at, [_share(part, stretch) for part in (question, answer)]))
+    return max(places, key=lambda place: min(place[1]))
+
+
 def _share(part: list[bytes], passage: list[bytes]) -> float:
     """Share of a part's word pairs that the passage has too; of its words if it is one word."""
     if not part:

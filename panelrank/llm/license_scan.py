@@ -40,6 +40,9 @@ def _templates(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.inline(rows)).select("template", "license", F.explode(_terms(F.col("text"))).alias("term"))
 
 
+UNKNOWN = "unknown"
+
+
 def own_licenses(files: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``(file_id, license, similarity)`` of the template most like any sentence of a file, if one is close enough."""
     spark = files.sparkSession
@@ -87,7 +90,7 @@ def scan_licenses(files: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
 
     ``files`` needs ``file_id``, ``path`` and ``text``; other columns are
     ignored.  A licence file covers its directory and all below it that have
-    none nearer.  Files without text, path or any licence above get nulls.
+    none nearer; when it is like no template, the licence there is ``unknown``.  Files without text, path or any licence above get nulls.
     """
     files = files.select("file_id", F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
     own = saved(own_licenses(files.select("file_id", "text"), threshold), "own-licenses")
@@ -95,9 +98,9 @@ def scan_licenses(files: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     placed = files.select("file_id", "path", directory.alias("directory"), F.regexp_extract("path", "[^/]*$", 0).alias("name"))
     covering = (
         placed.where(F.col("name").rlike(LICENSE_FILE))
-        .join(own, "file_id")
+        .join(own, "file_id", "left")
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.max(F.struct("similarity", "license")).alias("found"))
+        .agg(F.max(F.struct("similarity", F.coalesce("license", F.lit(UNKNOWN)).alias("license"))).alias("found"))
     )
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))

@@ -16,6 +16,8 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelrank.llm.intermediate import saved
+
 BLOCK_ROWS = 16
 CYCLE = 1000  # about how many slots a cycle of default weights has
 BUCKET_ROWS = 50_000
@@ -106,5 +108,5 @@ def mix_sources(docs: DataFrame, weights: dict[str, int] | None = None, block_ro
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every row of the whole ``documents`` table in the mixture of its sources."""
-    return mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source"))
+    """Write the whole ``documents`` table in the order of its sources' mixture, texts and all, and read it back."""
+    return saved(mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet")).orderBy("position"), "mixed-documents")

@@ -66,10 +66,15 @@ def apply_changes(spark: SparkSession, root: str, batch: int, changes: DataFrame
     ``changes`` needs ``doc_id``, ``source``, ``lang``, ``tokenizer``,
     ``tokens`` and ``deleted``; one row per document and tokenizer is used, a
     deletion before others, then the highest count.  Null counts are 0, and
-    deleting an unknown document changes nothing.  Batches apply in order.
+    deleting an unknown document changes nothing.  Batches apply in order: one
+    that is older than the last commit is refused, since later changes are counted.
     """
-    if _read(spark, f"{root}/commits", COMMIT).where(F.col("batch") == batch).limit(1).count():
+    commits = _read(spark, f"{root}/commits", COMMIT)
+    seen = commits.agg(F.max("batch").alias("last"), F.bool_or(F.col("batch") == batch).alias("done")).first()
+    if seen["done"]:
         return False
+    if seen["last"] is not None and batch < seen["last"]:
+        raise ValueError(f"batch {batch} comes after batch {seen['last']} was committed")
     attempt = uuid.uuid4().hex
     latest = F.max(F.struct("deleted", "tokens", "source", "lang")).alias("new")
     new = (

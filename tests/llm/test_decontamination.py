@@ -39,6 +39,12 @@ def test_planted_items_are_found_and_clean_documents_left_alone(spark):
     docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_benchmark_items(docs, benchmark).collect()} == planted
+    # Beside a very long item, a short one must still stand together in the text.
+    short, pairs = "k0 k1 k2 k3 k4 k5 k6 k7 k8 k9 k10 k11", [f"k{i} k{i + 1}" for i in range(11)]
+    both = spark.createDataFrame([(1, short), (2, " ".join(f"long{i}" for i in range(1500)))], "item_id long, text string")
+    texts = [(1, " ".join(f"{p} {filler(60)}" for p in pairs)), (2, f"{filler(700)} {short} {filler(900)}")]
+    scattered = spark.createDataFrame(texts, "doc_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_benchmark_items(scattered, both).collect()] == [(2, 1)]
     question_only = spark.createDataFrame([(1, "what is the capital of r1 r2")], "doc_id long, text string")
     assert find_benchmark_items(question_only, benchmark).count() == 0
     assert find_benchmark_items(docs, benchmark.limit(0)).count() == 0

@@ -15,7 +15,7 @@ def test_own_notice_wins_over_the_nearest_licence_file(spark):
     files = spark.createDataFrame([(*r, 1) for r in rows], "file_id long, path string, text string, license int")
     got = {r.file_id: (r.license, r.inherited_from) for r in scan_licenses(files).collect()}
     assert got == {
-        1: ("MIT", None), 2: ("MIT", "a"), 3: ("GPL-3.0", None), 4: ("GPL-3.0", "a/b/c"), 5: ("Apache-2.0", None),
-        6: (None, None), 7: ("MIT", "a"), 8: (None, None), 9: (None, None), 10: (None, None),
+        1: ("MIT", None), 2: ("unknown", "a/b"), 3: ("GPL-3.0", None), 4: ("GPL-3.0", "a/b/c"), 5: ("Apache-2.0", None),
+        6: (None, None), 7: ("unknown", "a/b"), 8: (None, None), 9: (None, None), 10: (None, None),
     }
     assert scan_licenses(files.limit(0)).count() == 0

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from panelrank.llm.token_counts import apply_changes, count_tokens, load_encoding, totals
 from panelrank.session import work_path
 
@@ -20,7 +22,10 @@ def test_batches_add_revise_and_delete_once(spark):
     # A batch whose commit record is missing was never applied.
     spark.createDataFrame([("a", "en", "t", 7, 7, 3, "stopped")], "source string, lang string, tokenizer string, documents long, tokens long, batch long, attempt string").write.mode("append").parquet(f"{root}/changes")
     assert {tuple(r)[:3]: tuple(r)[3:] for r in totals(spark, root).collect()} == got
-    assert apply_changes(spark, root, 3, frame([]))
+    assert apply_changes(spark, root, 5, frame([]))
+    with pytest.raises(ValueError, match="batch 4 comes after batch 5"):
+        apply_changes(spark, root, 4, frame([(1, "b", "en", "t", 99, False)]))
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in totals(spark, root).collect()} == got
 
 
 def test_counts_whole_texts(spark):
