@@ -39,7 +39,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def order_by_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sort all documents so that the sources follow their target weights from the first row on."""
-    return mix_sources(docs).orderBy("position").select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
+    return mix_sources(rows).orderBy("position").select("document.*")
 
 
 def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
