@@ -88,10 +88,11 @@ def part_keys(names: np.ndarray, percent: int) -> np.ndarray:
 
 
 def first_keys(names: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """The first n-grams of a set, common ones last; similar sets share at least one."""
+    """The first n-grams of a set, common ones last, for each size class; similar sets share at least one."""
     late = _has_bit(names, common)
     count = len(names) + percent * len(names) // -100 + 1
-    return np.concatenate((names[~late], names[late]))[:count]
+    first = np.concatenate((names[~late], names[late]))[:count]
+    return np.concatenate([mix(first, number) for number, _ in size_classes(len(names), percent)])
 
 
 def _has_bit(names: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -356,15 +357,14 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
         .select("doc_id", F.coalesce("star", "near").alias("star"))
     )
     stars = saved(stars.where("star < doc_id").distinct(), "stars")
-    stars = stars.union(stars.select(F.col("star").alias("doc_id"), "star").distinct())
-    wanted = stars.select("doc_id").distinct()
+    wanted = stars.select("doc_id").union(stars.select("star")).distinct()
     texts = _probably_in(docs, wanted).join(wanted, "doc_id")
     sets = saved(texts.mapInArrow(_set_rows(n), "doc_id long, names binary, size long"), "sets")
-    # Most members resemble the document at the centre of their star, which settles them at once.
+    # Each member is compared with the document at the centre of its star, which settles most of them at once.
+    # The search that follows looks for links among the other members only.
     centres = sets.select(F.col("doc_id").alias("star"), F.col("names").alias("other"), F.col("size").alias("other_size"))
     near = (
-        stars.where("star < doc_id")
-        .join(sets, "doc_id")
+        stars.join(sets, "doc_id")
         .join(centres, "star")
         .where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
         .select(F.col("star").alias("a"), F.col("doc_id").alias("b"), "names", "other")

@@ -32,7 +32,8 @@ from panelrank.session import work_path
 
 MAGIC = b"WVM1"
 STEP = 512  # bits between stored counts of ones
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
+ENCODED_BYTES = 1 << 20  # of text at once, since ids and their places take many times the room
 END_ID = 0
 ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 BATCH_ROWS = 1000  # texts sent to a Python worker at once; a shard holds one such batch at least
@@ -153,7 +154,7 @@ def _write_shards(tokenizer: str, shard_tokens: int):
             doc_ids, lengths, tokens = (np.concatenate(x) for x in zip(*held, strict=True))
             return pa.RecordBatch.from_arrays([pa.array([WaveletMatrix.build(doc_ids, lengths, tokens).to_bytes()])], names=["value"])
 
-        for batch, texts in text_chunks(batches):
+        for batch, texts in text_chunks(batches, limit=ENCODED_BYTES):
             ids, lengths = encoder.encode([t.decode() for t in texts])
             ids = np.insert(ids, np.cumsum(lengths), END_ID).astype(np.uint32)
             held.append((batch.column("doc_id").to_numpy(zero_copy_only=False), lengths + 1, ids))

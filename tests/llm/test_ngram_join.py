@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from panelrank.llm.ngram_join import first_keys, link_sets, similar_documents
+from panelrank.llm.ngram_join import first_keys, link_sets, similar_documents, size_classes
 
 
 def shingles(text, n=3):
@@ -73,7 +73,8 @@ def test_lower_similarity_matches_brute_force(spark):
 
 def test_keys_grow_in_proportion_to_the_text():
     names = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 100_000).astype(np.uint64))
-    assert len(first_keys(names, 80, np.zeros(1 << 18, dtype=np.uint64))) == len(names) // 5 + 1
+    classes = len(list(size_classes(len(names), 80)))
+    assert len(first_keys(names, 80, np.zeros(1 << 18, dtype=np.uint64))) == classes * (len(names) // 5 + 1) and classes <= 2
 
 
 def test_near_copies_of_repeated_versions_are_linked(spark):
