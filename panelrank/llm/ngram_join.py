@@ -362,11 +362,19 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     sets = saved(texts.mapInArrow(_set_rows(n), "doc_id long, names binary, size long"), "sets")
     # Each member is compared with the document at the centre of its star, which settles most of them at once.
     # The search that follows looks for links among the other members only.
-    centres = sets.select(F.col("doc_id").alias("star"), F.col("names").alias("other"), F.col("size").alias("other_size"))
-    near = (
-        stars.join(sets, "doc_id")
-        .join(centres, "star")
+    # Sizes are compared before any set is moved.
+    measured = sets.select("doc_id", "size")
+    close = saved(
+        stars.join(measured, "doc_id")
+        .join(measured.toDF("star", "other_size"), "star")
         .where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
+        .select("doc_id", "star"),
+        "close-in-size",
+    )
+    centres = sets.select(F.col("doc_id").alias("star"), F.col("names").alias("other"))
+    near = (
+        close.join(sets.select("doc_id", "names"), "doc_id")
+        .join(centres.join(close.select("star").distinct(), "star", "left_semi"), "star")
         .select(F.col("star").alias("a"), F.col("doc_id").alias("b"), "names", "other")
         .mapInArrow(_similar_rows(percent), "a long, b long")
     )
