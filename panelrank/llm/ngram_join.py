@@ -17,6 +17,11 @@ smallest document that has the part.  Members that are similar to this document
 form groups first; the prefix trees then look for links between groups.  A star
 too large for one task is cut into blocks, and every pair of blocks that may
 link two groups is searched by a task of its own.
+
+Most sets that meet are unlike.  Before any set is moved, a short sketch of it is
+compared: how many of its n-grams fall into each of some equal ranges of names.
+These counts differ by no more than the sets do, so sketches that are too far
+apart rule a pair out and never lose a link.
 """
 
 from __future__ import annotations
@@ -53,7 +58,8 @@ def ngram_set(text: bytes, n: int = NGRAM) -> np.ndarray:
         return words
     if len(words) < n:
         return mix(sequence_names(words, len(words)), len(words))
-    return np.unique(sequence_names(words, n))
+    names = np.sort(sequence_names(words, n))
+    return names[np.concatenate(([True], names[1:] != names[:-1]))]
 
 
 def size_classes(size: int, percent: int) -> Iterator[tuple[int, int]]:
@@ -178,16 +184,85 @@ def _rows(keys, ids, mates, sizes, whole, parts=None) -> pa.RecordBatch:
 def _set_rows(n: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_chunks(batches):
-            sets = [ngram_set(t, n).tobytes() for t in texts]
+            sets = [ngram_set(t, n) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sets, pa.binary()),
-                 pa.array([len(s) // 8 for s in sets], pa.int64())],
-                names=["doc_id", "names", "size"],
+                [batch.column("doc_id"), pa.array([s.tobytes() for s in sets], pa.binary()),
+                 pa.array([len(s) for s in sets], pa.int64()), pa.array([sketch(s).tobytes() for s in sets], pa.binary())],
+                names=["doc_id", "names", "size", "sketch"],
             )
 
     return rows
 
 
+def sketch(names: np.ndarray) -> np.ndarray:
+    """How many n-grams fall into each of 2^k equal ranges of names, four to eight a range; 255 stands for more."""
+    power = max(4, (len(names) // 8).bit_length())
+    counts = np.bincount((names >> np.uint64(64 - power)).astype(np.int64), minlength=1 << power)
+    return np.minimum(counts, 255).astype(np.uint8)
+
+
+def folded(counts: np.ndarray, width: int) -> np.ndarray:
+    """A sketch over fewer, wider ranges."""
+    return counts.reshape(width, -1).sum(axis=1, dtype=np.int32)
+
+
+def _like_rows(percent: int):
+    """Keep pairs whose sketches allow them to be similar."""
+
+    def like(size: int, counts: bytes, other_size: int, other_counts: bytes) -> bool:
+        a, b = np.frombuffer(counts, np.uint8), np.frombuffer(other_counts, np.uint8)
+        width = min(len(a), len(b))
+        differ = int(np.abs(folded(a, width) - folded(b, width)).sum())
+        return (100 + percent) * differ <= (100 - percent) * (size + other_size)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("size", "sketch", "other_size", "other_sketch"))
+            keep = [like(*pair) for pair in zip(*columns, strict=True)]
+            yield batch.select(["doc_id", "star"]).filter(pa.array(keep, pa.bool_()))
+
+    return rows
+
+
+def cells(sketches: list[np.ndarray], sizes: np.ndarray, groups: np.ndarray, percent: int) -> np.ndarray:
+    """A cell for each set, so that similar sets of different ``groups`` share one; -1 where a set can have no such partner.
+
+    All arguments are in ascending order of ``sizes``.
+    """
+    joined, met = Groups(len(sizes)), np.zeros(len(sizes), dtype=bool)
+    widths = np.array([len(s) for s in sketches])
+    ends = np.searchsorted(percent * sizes, 100 * sizes, side="right")  # larger sets cannot be similar
+    width = start = 0
+    for i, end in enumerate(ends):
+        if widths[i] != width:
+            width, start = widths[i], i
+            last = ends[np.searchsorted(widths, width, side="right") - 1]
+            table = np.stack([folded(s, width) for s in sketches[start:last]])
+        others = i + 1 + np.flatnonzero(groups[i + 1 : end] != groups[i])
+        if len(others):
+            differ = np.abs(table[others - start] - table[i - start]).sum(axis=1)
+            others = others[(100 + percent) * differ <= (100 - percent) * (sizes[i] + sizes[others])]
+            for other in others.tolist():
+                joined.join(i, other)
+            met[others] = True
+            met[i] |= len(others) > 0
+    return np.array([joined.find(i) if met[i] else -1 for i in range(len(sizes))], dtype=np.int64)
+
+
+def _split_block(percent: int):
+    def split(block: pa.Table) -> pa.Table:
+        sizes = block["size"].to_numpy()
+        order = np.argsort(sizes, kind="stable")
+        counts = block["sketch"].to_pylist()
+        sketches = [np.frombuffer(counts[i], dtype=np.uint8) for i in order]
+        cell = np.empty(len(order), dtype=np.int64)
+        cell[order] = cells(sketches, sizes[order], block["component"].to_numpy()[order], percent)
+        block = block.select(["star", "i", "j", "doc_id", "component"]).append_column("cell", pa.array(cell))
+        return block.filter(pa.array(cell >= 0))
+
+    return split
+
+
 class Groups:
     """Disjoint groups of list positions."""
 
@@ -359,17 +434,17 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     stars = saved(stars.where("star < doc_id").distinct(), "stars")
     wanted = stars.select("doc_id").union(stars.select("star")).distinct()
     texts = _probably_in(docs, wanted).join(wanted, "doc_id")
-    sets = saved(texts.mapInArrow(_set_rows(n), "doc_id long, names binary, size long"), "sets")
+    sets = saved(texts.mapInArrow(_set_rows(n), "doc_id long, names binary, size long, sketch binary"), "sets")
     # Each member is compared with the document at the centre of its star, which settles most of them at once.
     # The search that follows looks for links among the other members only.
-    # Sizes are compared before any set is moved.
-    measured = sets.select("doc_id", "size")
+    # Sizes and sketches are compared before any set is moved.
+    measured = sets.select("doc_id", "size", "sketch")
     close = saved(
         stars.join(measured, "doc_id")
-        .join(measured.toDF("star", "other_size"), "star")
+        .join(measured.toDF("star", "other_size", "other_sketch"), "star")
         .where(f"100 * least(size, other_size) >= {percent} * greatest(size, other_size)")
-        .select("doc_id", "star"),
-        "close-in-size",
+        .mapInArrow(_like_rows(percent), "doc_id long, star long"),
+        "like-their-centre",
     )
     centres = sets.select(F.col("doc_id").alias("star"), F.col("names").alias("other"))
     near = (
@@ -380,9 +455,15 @@ def similar_documents(docs: DataFrame, n: int = NGRAM, percent: int = PERCENT) -
     )
     groups = saved(connected_components(equal.union(near)).toDF("doc_id", "component"), "groups")
     blocks = _blocks_to_search(stars.join(sets.select("doc_id", "size"), "doc_id"), groups)
-    links = (
-        blocks.join(sets.select("doc_id", "names"), "doc_id")
+    alike = saved(
+        blocks.join(measured, "doc_id")
         .groupBy("star", "i", "j")
+        .applyInArrow(_split_block(percent), "star long, i int, j int, doc_id long, component long, cell long"),
+        "cells",
+    )
+    links = (
+        alike.join(sets.select("doc_id", "names"), "doc_id")
+        .groupBy("star", "i", "j", "cell")
         .applyInPandas(_link_block(percent), "a long, b long")
     )
     joined = connected_components(links).toDF("component", "joined")

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from panelrank.llm.ngram_join import first_keys, link_sets, similar_documents, size_classes
+from panelrank.llm.ngram_join import cells, first_keys, link_sets, similar, similar_documents, size_classes, sketch
 
 
 def shingles(text, n=3):
@@ -118,3 +118,22 @@ def test_odd_tables(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, cluster int, names string")
     assert sorted(tuple(r) for r in similar_documents(df).collect()) == [(1, 2, 1), (5, 2, 1)]
     assert similar_documents(df.limit(0)).count() == 0
+
+
+def test_similar_sets_of_different_groups_share_a_cell():
+    rng = np.random.default_rng(4)
+    for percent in (60, 80, 90):
+        sets = []
+        for size in (1, 5, 40, 127, 130, 900):
+            base = rng.integers(0, 2**64, size, dtype=np.uint64)
+            for _ in range(12):
+                new = rng.integers(0, 2**64, int(rng.integers(0, size // 5 + 2)), dtype=np.uint64)
+                sets.append(np.unique(np.concatenate((base[len(new) // 2 :], new))))
+        sets = sorted((s for s in sets if len(s)), key=len)
+        groups = rng.integers(0, 20, len(sets))
+        cell = cells([sketch(s) for s in sets], np.array([len(s) for s in sets]), groups, percent)
+        for i, a in enumerate(sets):
+            for j in range(i):
+                if groups[i] != groups[j] and similar(a, sets[j], percent):
+                    assert cell[i] == cell[j] >= 0
+        assert len(set(cell)) >= 5  # unlike sets are kept apart
