@@ -1,7 +1,8 @@
 """Find the licence of every file: by its own text, else by the nearest licence file above it.
 
-Sentences are compared with licence templates by the cosine of their TF-IDF
-vectors.  Only the templates' terms can match, so the vectors stay sparse: how
+Sentences, also those that run over several lines of a comment, are compared with
+the telling sentences of licence texts, headers and notices by the cosine of their
+TF-IDF vectors.  Only the templates' terms can match, so the vectors stay sparse: how
 often those terms occur is counted over all files, and any other term weighs as
 much as a term seen in no file.  Sentences that lack all of the templates'
 telling terms cannot reach the threshold and are passed over.
@@ -14,20 +15,41 @@ from pyspark.sql import functions as F
 
 from panelrank.llm.intermediate import saved
 
-# SPDX identifiers and the sentences by which their notices are known.
+# SPDX identifiers and sentences of their notices, standard headers and full texts.
 TEMPLATES = [
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL-3.0", "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 SIMILARITY = 0.8
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)(\..*)?$"
-SENTENCE_END = r"\n|(?<=[.!?;])\s+"
+SHARED = ["BSD-2-Clause"]  # known only by sentences that open other licences too, so any of those goes first
+PHRASE_END = r"\n|(?<=[.!?;])\s+"
+SENTENCE_END = r"\n|(?<=[.!?])\s+"
+# A line break inside a paragraph, with the comment mark that opens the next line.
+WRAP = r"\r?\n[ \t]*(?:[#*;]+|//+|--+)?[ \t]*(?=[^\s#*/;-])"
 TERM = r"[^\p{L}\p{N}.]+|\.(?=\P{N}|$)"
 
 
@@ -63,8 +85,10 @@ def own_licenses(files: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     telling = templates.withColumn("sum", F.sum(F.col("w") * F.col("w")).over(lighter)).where(F.col("sum") >= threshold**2)
     anchors = F.array(*[F.lit(r.term) for r in telling.select("term").distinct().collect()])
 
+    # Short notices stand on a line or in a part of a sentence, longer ones run over several lines.
+    pieces = F.concat(F.split("text", PHRASE_END), F.split(F.regexp_replace("text", WRAP, " "), SENTENCE_END))
     sentences = (
-        files.select("file_id", F.posexplode(F.split("text", SENTENCE_END)).alias("sentence", "text"))
+        files.select("file_id", F.posexplode(pieces).alias("sentence", "text"))
         .withColumn("terms", _terms(F.col("text")))
         .where(F.arrays_overlap("terms", anchors))
         .select("file_id", "sentence", F.explode("terms").alias("term"))
@@ -79,7 +103,7 @@ def own_licenses(files: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         .agg(F.sum(F.col("v") * F.col("w")).alias("product"))
     )
     scored = products.join(lengths, ["file_id", "sentence"]).withColumn("similarity", F.col("product") / F.col("length"))
-    best = F.max(F.struct("similarity", "license")).alias("best")
+    best = F.max(F.struct(~F.col("license").isin(SHARED), "similarity", "license")).alias("best")
     return scored.where(F.col("similarity") >= threshold).groupBy("file_id").agg(best).select(
         "file_id", "best.license", "best.similarity"
     )

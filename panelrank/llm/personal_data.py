@@ -3,9 +3,12 @@
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone
 numbers.  The words around what they find become lexical patterns.  Other
 tokens with digits or an ``@`` are linked to the patterns they occur in, and
-Spark scores this graph in rounds: a pattern is as good as the distinct
-instances it holds, an instance as its patterns together.  Instances held by
-patterns with enough support and trust are reported as further spans.
+Spark scores this graph in rounds: a pattern is as good as its known instances
+weigh against those that speak against it, an instance as its patterns together.
+Against a pattern speak instances of another kind and ordinary numbers, which
+mostly follow words that no known instance follows.  Other unknown instances are
+what the search is for and do not count.  Instances held by patterns with enough
+support and trust are reported as further spans.
 """
 
 from __future__ import annotations
@@ -27,13 +30,14 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-TOKEN = re.compile(r"[0-9@]\S*")
+TOKEN = re.compile(r"[0-9@]\S*(?: [(0-9][0-9().-]*(?![^\s,;:!?]))*")  # with further groups of digits
 DIGIT = re.compile(r"[0-9]")
 EDGE = "\"'()[]{}<>,;:.!?"
 
 ROUNDS = 3
 SUPPORT = 5  # distinct known instances behind a pattern
 CONFIDENCE = 0.8
+LEAST_KNOWN = 0.3  # share of a pattern's instances that must be known before it tells anything about the rest
 
 SPANS = "array<struct<kind int, start int, stop int>>"
 CONTEXTS = "array<struct<kind int, start int, stop int, instance string, patterns array<string>>>"
@@ -128,17 +132,30 @@ def discovered(found: DataFrame, rounds: int = ROUNDS, support: int = SUPPORT, c
     places = found.select(F.inline("contexts"))
     edges = saved(places.select("kind", "instance", F.explode("patterns").alias("pattern")).distinct(), "pattern-graph")
     known = edges.where("kind >= 0").select("instance", "kind", F.lit(1.0).alias("trust")).distinct()
-    sizes = edges.groupBy("pattern").agg(F.count_distinct("instance").alias("size")).where(F.col("size") > support)
+    seeded = edges.where("kind >= 0").select("pattern", F.lit(0.0).alias("plain")).distinct()
+    ordinary = (
+        edges.where("kind < 0 AND pattern LIKE '< %'").join(seeded, "pattern", "left")
+        .groupBy("instance").agg(F.avg(F.coalesce("plain", F.lit(1.0))).alias("plain"))
+        .where("plain > 0.5")
+    )
+    sizes = saved(
+        edges.select("instance", "pattern").distinct().join(ordinary, "instance", "left")
+        .groupBy("pattern").agg(F.count("*").alias("size"), F.count("plain").alias("against"))
+        .where(F.col("size") > support),
+        "pattern-sizes",
+    )
     trusted = known
     for _ in range(rounds):
         patterns = (
             edges.select("instance", "pattern").distinct()
             .join(trusted, "instance")
-            .groupBy("pattern", F.col("kind").alias("found"))
+            .groupBy("pattern", "kind")
             .agg(F.sum("trust").alias("trust"), F.count("*").alias("members"))
-            .where(F.col("members") >= support)
+            .groupBy("pattern")
+            .agg(F.max(F.struct("trust", "kind", "members")).alias("best"), F.sum("trust").alias("all"))
             .join(sizes, "pattern")
-            .select("pattern", "found", (F.col("trust") / F.col("size")).alias("score"))
+            .where((F.col("best.members") >= support) & (F.col("best.trust") >= LEAST_KNOWN * F.col("size")))
+            .select("pattern", F.col("best.kind").alias("found"), (F.col("best.trust") / (F.col("all") + F.col("against"))).alias("score"))
             .where(F.col("score") >= confidence)
         )
         # Together, patterns miss an instance only if each of them does.

@@ -34,3 +34,19 @@ def test_patterns_discover_unseen_identifiers(spark):
         assert got[doc_id].spans == spans and got[doc_id].base_sha256 == sha256(spans.encode()).hexdigest()
         assert got[doc_id].n_email == got[doc_id].n_phone == 1
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_half_of_the_identifiers_may_have_an_unseen_form(spark):
+    # All numbers and names below are made up for this test.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    rows = [(i, f"{word()} {word()} my phone: +49 30 {5550000 + i} {word()}") for i in range(70)]
+    rows += [(100 + i, f"{word()} {word()} my phone: 030 555 {2000 + i}, {word()}") for i in range(70)]
+    clean = [(200 + i, f"{word()} {word()} {10000 + i} {word()} {word()}") for i in range(100)]
+    # The same few years turn up everywhere, now and then after the telling words too.
+    clean += [(300 + i, f"{word()} {word()} {1990 + i % 9} {word()}") for i in range(100)]
+    docs = spark.createDataFrame(rows + clean, "doc_id long, text string")
+    got = {r.doc_id: r for r in find_personal_data(docs).collect()}
+    unseen = [got[i].spans for i, _ in rows if 100 <= i]
+    assert sum(s == "phone:22:34" for s in unseen) >= 0.9 * len(unseen)
+    assert not any(got[i].spans for i, _ in clean)
