@@ -88,7 +88,8 @@ def own_licenses(files: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     # Short notices stand on a line or in a part of a sentence, longer ones run over several lines.
     pieces = F.concat(F.split("text", PHRASE_END), F.split(F.regexp_replace("text", WRAP, " "), SENTENCE_END))
     sentences = (
-        files.select("file_id", F.posexplode(pieces).alias("sentence", "text"))
+        files.where(F.arrays_overlap(_terms(F.col("text")), anchors))
+        .select("file_id", F.posexplode(pieces).alias("sentence", "text"))
         .withColumn("terms", _terms(F.col("text")))
         .where(F.arrays_overlap("terms", anchors))
         .select("file_id", "sentence", F.explode("terms").alias("term"))
