@@ -91,6 +91,19 @@ def test_replicate_refits_match_numpy(spark, panel):
     assert resid.count() == 2 * 20 * test.count()
 
 
+def test_replicate_residuals_are_made_row_by_row(panel, capsys):
+    """Hold-out rows times replicates never pass through Python, where a batch of them would be held whole."""
+    resid = holdout_residuals(panel, ["a", "b"], "y", KEYS, {1: np.array([2.0, -1.0]), 2: None}, {1: 0.5, 2: 0.25})
+    resid.explain()
+    plan = capsys.readouterr().out
+    assert "NestedLoopJoin" in plan and "InPandas" not in plan and "InArrow" not in plan
+    pdf = panel.toPandas().set_index(KEYS)
+    rows = resid.toPandas()
+    assert rows.groupby(["model", "replicate"]).size().to_dict() == {("ols", 1): 240, ("mean", 1): 240, ("mean", 2): 240}
+    ols = rows[rows.model == "ols"].set_index(KEYS)
+    assert np.allclose(ols["prediction"], (2.0 * pdf.a - pdf.b)[ols.index])
+
+
 def test_ensemble_members_differ_and_round_trip(spark, panel, tmp_path):
     settings = ForestSettings(num_trees=10, max_depth=5, min_leaf=2, max_features="all")
     est = ForestEnsemble(["a", "b", "c"], "y", settings, members=3, seed=5)
