@@ -104,6 +104,21 @@ def test_replicate_residuals_are_made_row_by_row(panel, capsys):
     assert np.allclose(ols["prediction"], (2.0 * pdf.a - pdf.b)[ols.index])
 
 
+def test_metric_intervals_of_many_replicates(panel, capsys):
+    """Intervals over refits whose residuals are made row by row, against numpy."""
+    from panelrank.plans.models import metric_intervals_of
+
+    means = {r: r / 100 for r in range(1, 301)}
+    metrics = metrics_from_residuals(holdout_residuals(panel, ["a"], "y", KEYS, None, means))
+    metrics.explain()
+    assert "InPandas" not in capsys.readouterr().out
+    got = metric_intervals_of(metrics)
+    rmse = {r.statistic: (r.lower, r.upper) for r in got.collect()}["rmse"]
+    y = panel.toPandas()["y"].to_numpy()
+    direct = [math.sqrt(((y - m) ** 2).mean()) for m in means.values()]
+    assert rmse == pytest.approx(tuple(np.percentile(direct, [2.5, 97.5])), rel=1e-9)
+
+
 def test_ensemble_members_differ_and_round_trip(spark, panel, tmp_path):
     settings = ForestSettings(num_trees=10, max_depth=5, min_leaf=2, max_features="all")
     est = ForestEnsemble(["a", "b", "c"], "y", settings, members=3, seed=5)
