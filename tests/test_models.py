@@ -119,6 +119,23 @@ def test_metric_intervals_of_many_replicates(panel, capsys):
     assert rmse == pytest.approx(tuple(np.percentile(direct, [2.5, 97.5])), rel=1e-9)
 
 
+def test_percentiles_of_many_values_sort_only_the_near_ones(spark, monkeypatch):
+    from panelrank.operators import metrics
+
+    sorted_values = []
+
+    def spy(df, value, *args):
+        sorted_values.append(df.select(value).distinct().count())
+        return exact(df, value, *args)
+
+    exact = metrics.exact_percentiles
+    monkeypatch.setattr(metrics, "exact_percentiles", spy)
+    df = spark.range(150_000).select(F.randn(3).alias("v")).checkpoint()
+    got = metrics.distributed_percentile_interval(df, "v").first()
+    assert tuple(got) == pytest.approx(tuple(np.percentile(df.toPandas()["v"], [2.5, 97.5])), rel=1e-12)
+    assert sorted_values[0] < 1_000
+
+
 def test_ensemble_members_differ_and_round_trip(spark, panel, tmp_path):
     settings = ForestSettings(num_trees=10, max_depth=5, min_leaf=2, max_features="all")
     est = ForestEnsemble(["a", "b", "c"], "y", settings, members=3, seed=5)
