@@ -119,6 +119,23 @@ def test_metric_intervals_of_many_replicates(panel, capsys):
     assert rmse == pytest.approx(tuple(np.percentile(direct, [2.5, 97.5])), rel=1e-9)
 
 
+def test_bootstrap_draws_are_not_shuffled_one_by_one(spark, panel, capsys):
+    """Weights equal a plain count of all draws, and reading them moves no rows."""
+    train = panel.select(*KEYS, "a").unionByName(panel.select("Date", F.concat("Ticker", F.lit("x")).alias("Ticker"), "a"))
+    train = train.unionByName(train.withColumn("Ticker", F.concat("Ticker", F.lit("y"))))  # 960 rows: two blocks
+    w = bootstrap_weights(train, replicates=7, seed=5, keys=KEYS)
+    w.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    order = sorted((r.Date, r.Ticker) for r in train.collect())
+    n = len(order)
+    draws = spark.range(7 * n).select(
+        F.expr(f"id div {n} + 1").alias("r"),
+        F.pmod(F.xxhash64(F.lit("bootstrap"), F.lit(5), F.col("id")), F.lit(n)).alias("i"),
+    )
+    direct = {(r.r, *order[r.i]): r["count"] for r in draws.groupBy("r", "i").count().collect()}
+    assert {(r.replicate, r.Date, r.Ticker): r.weight for r in w.collect()} == direct
+
+
 def test_percentiles_of_many_values_sort_only_the_near_ones(spark, monkeypatch):
     from panelrank.operators import metrics
 
