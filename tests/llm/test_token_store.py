@@ -63,3 +63,30 @@ def test_no_documents_give_no_shards(spark):
     empty = work_path(spark, "no-shards")
     write_token_shards(docs, empty, tokenizer_path())
     assert read_token_shards(spark, empty).count() == 0
+
+
+def test_plain_words_skip_the_search_for_cuts(monkeypatch):
+    """Words of letters and marks go to the model at once, with the ids of the whole text."""
+    starts, marks = ("word", "Größe", "ñandú", "ÿ", "don't", "a1", "l×w", "Œuvre"), ("", ".", "?!", "###", "\n", ".\n", "-", "<|endoftext|>")
+    text = " ".join(a + m + b for a in starts for m in marks for b in ("", "Next", "été,"))
+    whole = Tokenizer.from_file(tokenizer_path()).encode(text, add_special_tokens=False).ids
+    encoder = WordEncoder(tokenizer_path())
+    searched = []
+
+    class Spy:
+        def encode_batch_fast(self, words, add_special_tokens):
+            searched.extend(words)
+            return tokenizer.encode_batch_fast(words, add_special_tokens=add_special_tokens)
+
+    tokenizer = encoder.tokenizer
+    monkeypatch.setattr(encoder, "tokenizer", Spy())
+    assert encoder.encode([text])[0].tolist() == whole
+    assert " don't" in searched and " Größe###" not in searched and " word.\nNext" not in searched
+
+
+def test_shards_are_decoded_once(spark, capsys):
+    path = work_path(spark, "read-once")
+    write_token_shards(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), path, tokenizer_path())
+    found = read_token_shards(spark, path)
+    found.explain()
+    assert "MapInArrow" not in capsys.readouterr().out and found.count() == 1
