@@ -376,3 +376,47 @@ def test_training_scoring_and_reports(spark, small_dir, tmp_path):
     assert counts == {"return_metrics": 3, "return_intervals": 4, "eps_metrics": 3, "eps_intervals": 4}
     for r in spark.read.parquet(f"{tmp_path}/reports/return_intervals").collect():
         assert r.lower <= r.upper
+
+
+def test_grown_tree_takes_the_best_thresholds():
+    """A level-by-level tree against a plain recursive search of every threshold."""
+    from panelrank.operators.trees import bags, grow_trees
+
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 12, size=(3, 90)).astype(float), rng.normal(size=90)
+    draws = bags(90, range(2), 9)
+    grown = grow_trees(x, y, draws, 3, 3, 4, rng)
+    predicted = dict(grown.cut_predictions(x.T, [1, 4]))
+
+    def direct(rows: np.ndarray, w: np.ndarray, unseen: np.ndarray, depth: int, out: np.ndarray) -> None:
+        out[unseen] = np.average(y[rows], weights=w[rows])
+        best = (1e-9, None)
+        for f in range(3) if depth else ():
+            for at in np.unique(x[f, rows])[:-1]:
+                a, b = rows[x[f, rows] <= at], rows[x[f, rows] > at]
+                if min(w[a].sum(), w[b].sum()) >= 3:
+                    apart = np.average(y[a], weights=w[a]) - np.average(y[b], weights=w[b])
+                    gain = apart**2 * w[a].sum() * w[b].sum() / w[rows].sum()
+                    if gain > best[0] + 1e-9:
+                        best = (gain, (f, (at + x[f, b].min()) / 2, a, b))
+        if best[1]:
+            f, middle, a, b = best[1]
+            direct(a, w, unseen[x[f, unseen] <= middle], depth - 1, out)
+            direct(b, w, unseen[x[f, unseen] > middle], depth - 1, out)
+
+    for t, w in enumerate(draws):
+        for depth in (1, 4):
+            out = np.empty(90)
+            direct(np.flatnonzero(w), w, np.arange(90), depth, out)
+            assert np.allclose(predicted[depth][:, t], out)
+
+
+def test_search_starts_few_jobs(spark, panel):
+    """The number of Spark jobs does not grow with the settings that are searched."""
+    grid = {"num_trees": [5, 30], "max_depth": [None, 3], "min_leaf": [1, 2, 4, 8, 16], "max_features": ["all", "1"]}
+    spark.sparkContext.setJobGroup("search", "forest search")
+    tuned = tune_forest(panel, ["a", "b", "c"], "y", grid=grid)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("search")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 40
+    assert tuned.settings.num_trees == 30 and tuned.settings.max_features == "all" and 0.8 < tuned.cv_r2 <= 1
