@@ -420,3 +420,21 @@ def test_search_starts_few_jobs(spark, panel):
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(jobs) < 40
     assert tuned.settings.num_trees == 30 and tuned.settings.max_features == "all" and 0.8 < tuned.cv_r2 <= 1
+
+
+def test_ensemble_grown_side_by_side_is_an_mllib_forest(spark, panel):
+    from panelrank.operators.trees import grow_forest
+
+    features, settings = ["a", "b", "c"], ForestSettings(num_trees=15, max_depth=5, min_leaf=2, max_features="all")
+    model = ForestEnsemble(features, "y", settings, members=2, seed=5).fit_side_by_side(panel)
+    assert len(model.forest.trees) == 30 and max(t.depth for t in model.forest.trees) == 5
+    pdf = panel.toPandas().sort_values(KEYS)
+    x, y = pdf[features].to_numpy(), pdf["y"].to_numpy()
+    got = model.transform(panel, "p").toPandas().sort_values(KEYS)["p"].to_numpy()
+    direct = np.zeros(len(y))
+    for own in (range(0, 20), range(20, 30)):
+        for _, forest in grow_forest(np.ascontiguousarray(x.T), y, own, 2, 3, 5, 5):
+            direct += dict(forest.cut_predictions(x, [5]))[5].sum(axis=1)
+    assert np.allclose(got, direct / 30, rtol=1e-9)
+    importance = {r.feature: r.importance for r in model.mean_importances(spark).collect()}
+    assert sum(importance.values()) == pytest.approx(1) and importance["a"] > importance["b"] > importance["c"]
