@@ -438,3 +438,32 @@ def test_ensemble_grown_side_by_side_is_an_mllib_forest(spark, panel):
     assert np.allclose(got, direct / 30, rtol=1e-9)
     importance = {r.feature: r.importance for r in model.mean_importances(spark).collect()}
     assert sum(importance.values()) == pytest.approx(1) and importance["a"] > importance["b"] > importance["c"]
+
+
+def test_grown_ensemble_needs_no_mllib_forest(spark, panel, tmp_path, monkeypatch):
+    """Growing, saving, loading and scoring leave MLlib's slow objects out, with the same results as theirs."""
+    from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+
+    from panelrank.operators import ensemble
+
+    features, settings = ["a", "b", "c"], ForestSettings(num_trees=12, max_depth=6, min_leaf=2, max_features="2")
+    with monkeypatch.context() as patched:
+        for slow, step in ((RandomForestRegressor, "fit"), (RandomForestRegressionModel, "load")):
+            patched.setattr(slow, step, lambda *_: pytest.fail("an MLlib forest was made"))
+        patched.setattr(ensemble, "SCORED_ROWS", 100)
+        model = ForestEnsemble(features, "y", settings, members=2, seed=5).fit_side_by_side(panel)
+        for _ in range(2):
+            model.save(str(tmp_path / "grown"))
+            model = ForestEnsembleModel.load(str(tmp_path / "grown"))
+        twice = panel.unionByName(panel)
+        scored = model.transform(twice, "p").toPandas().sort_values(KEYS)
+        importances = model.member_importances()
+        assert model.transform(panel.limit(0), "p").count() == 0
+        with pytest.raises(Exception, match="rows to score need every feature"):
+            model.transform(panel.withColumn("b", F.lit(None).cast("double")), "p").collect()
+    assert len(scored) == 480 and (scored.groupby(KEYS + features)["p"].nunique() == 1).all()
+    by_mllib = ForestEnsembleModel(features, "y", settings, 2, 5, model.forest)
+    direct = by_mllib.transform(twice, "p").toPandas().sort_values(KEYS)
+    order = KEYS + features
+    assert np.allclose(scored.sort_values(order)["p"], direct.sort_values(order)["p"], rtol=1e-9)
+    assert np.allclose(importances, by_mllib.member_importances(), atol=1e-9)
