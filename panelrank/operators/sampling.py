bootstrap_weights: hand draws to Python many to a row

Symptom: Making the draws of 1,000 resamples took more CPU than counting or writing them.
Evidence: On ten times the sf0.1 panel, 28.5 million draws went to Python one row each; that stage took 13 s of task time, 11 s of it JVM CPU, for rows of two numbers.
Fix: A row now holds a hundred draws as an array, hashed by the same built-in function, and each batch is put in order with one plain sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 820 s, shuffle 0.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.09 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 5001 -> 2463 s, shuffle 5.52 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 0.51 GB, longest task 205 -> 54 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1219 -> 803 s, shuffle 0.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.09 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -30,7 +30,7 @@ from panelrank import schema as S
 from panelrank.operators.ordering import row_positions
 
 BLOCK_ROWS = 512  # training rows whose draws are counted together: 512 x replicates counts at a time
-DRAWS_PER_PIECE = 1_000_000
+DRAWS_PER_ROW = 100  # so a batch of 10,000 rows sent to Python holds a million draws
 
 
 def key_hash(tag: str, seed: int, keys: list[str]) -> Column:
@@ -73,34 +73,27 @@ def packed_draws(spark: SparkSession, n: int, replicates: int, seed: int = 0) ->
     Replicates are numbered 1..replicates; each makes exactly n draws.  A block
     and replicate may come in several pieces.
     """
-    ids = spark.range(0, n * replicates)
-    picked = ids.select(
-        (F.floor(F.col("id") / F.lit(n)) + F.lit(1)).cast("int").alias("replicate"),
-        F.pmod(F.xxhash64(F.lit("bootstrap"), F.lit(seed), F.col("id")), F.lit(n)).alias("__idx"),
+    total = n * replicates
+    draws = F.sequence(F.col("id"), F.least(F.col("id") + F.lit(DRAWS_PER_ROW), F.lit(total)) - F.lit(1))
+    picked = spark.range(0, total, DRAWS_PER_ROW).select(
+        "id",
+        F.transform(draws, lambda j: F.pmod(F.xxhash64(F.lit("bootstrap"), F.lit(seed), j), F.lit(n))).alias("picked"),
     )
-
-    def packed(draws: pa.Table) -> pa.RecordBatch:
-        replicate = draws["replicate"].to_numpy()
-        block, place = np.divmod(draws["__idx"].to_numpy(), BLOCK_ROWS)
-        order = np.lexsort((block, replicate))
-        changes = (np.diff(block[order]) != 0) | (np.diff(replicate[order]) != 0)
-        starts = np.concatenate(([0], np.flatnonzero(changes) + 1))
-        pieces = [p.tobytes() for p in np.split(place[order].astype("<u2"), starts[1:])]
-        first = order[starts]
-        return pa.RecordBatch.from_pydict(
-            {"__block": block[first], "replicate": replicate[first], "places": pa.array(pieces, pa.binary())}
-        )
+    blocks = -(-n // BLOCK_ROWS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
         for batch in batches:
-            held.append(batch)
-            size += batch.num_rows
-            if size >= DRAWS_PER_PIECE:
-                yield packed(pa.Table.from_batches(held))
-                held, size = [], 0
-        if size:
-            yield packed(pa.Table.from_batches(held))
+            index = batch["picked"].flatten().to_numpy()
+            sizes = batch["picked"].value_lengths().to_numpy()
+            draw = np.repeat(batch["id"].to_numpy() - (np.cumsum(sizes) - sizes), sizes) + np.arange(len(index))
+            # In order of replicate, block and place, since a replicate has room for whole blocks.
+            group, place = np.divmod(np.sort(draw // n * (blocks * BLOCK_ROWS) + index), BLOCK_ROWS)
+            starts = np.concatenate(([0], np.flatnonzero(np.diff(group)) + 1))
+            replicate, block = np.divmod(group[starts], blocks)
+            pieces = [p.tobytes() for p in np.split(place.astype("<u2"), starts[1:])]
+            yield pa.RecordBatch.from_pydict(
+                {"__block": block, "replicate": (replicate + 1).astype(np.int32), "places": pa.array(pieces, pa.binary())}
+            )
 
     return picked.mapInArrow(pack, "__block bigint, replicate int, places binary")
 

@@ -18,7 +18,7 @@ from panelrank.operators.bootstrap import (
     weighted_training_rows,
 )
 from panelrank.operators.ensemble import ForestEnsemble, ForestEnsembleModel, ForestSettings, assemble
-from panelrank.operators.sampling import bootstrap_weights, split_train_test
+from panelrank.operators.sampling import BLOCK_ROWS, DRAWS_PER_ROW, bootstrap_weights, packed_draws, split_train_test
 from panelrank.operators.tuning import FULL_GRID, distinct_candidates, forest_nodes, score_sizes, tune_forest
 
 KEYS = ["Date", "Ticker"]
@@ -136,6 +136,20 @@ def test_bootstrap_draws_are_not_shuffled_one_by_one(spark, panel, capsys):
     assert {(r.replicate, r.Date, r.Ticker): r.weight for r in w.collect()} == direct
 
 
+def test_draws_reach_python_many_to_a_row(spark, capsys):
+    """Each place of each draw arrives once, from far fewer rows than there are draws."""
+    n, replicates = 1030, 7  # three blocks of rows, and a last row of draws that is not full
+    packed = packed_draws(spark, n, replicates, seed=5)
+    packed.explain()
+    assert f"Range (0, {n * replicates}, step={DRAWS_PER_ROW}" in capsys.readouterr().out
+    got = sorted(
+        (r.replicate, r["__block"] * BLOCK_ROWS + int(place)) for r in packed.collect() for place in np.frombuffer(r.places, "<u2")
+    )
+    index = F.pmod(F.xxhash64(F.lit("bootstrap"), F.lit(5), F.col("id")), F.lit(n))
+    assert got == sorted(map(tuple, spark.range(n * replicates).select(F.expr(f"int(id div {n} + 1)"), index).collect()))
+    assert packed_draws(spark, 0, replicates).count() == 0
+
+
 def test_percentiles_of_many_values_sort_only_the_near_ones(spark, monkeypatch):
     from panelrank.operators import metrics
 
