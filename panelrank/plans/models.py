bootstrap_weights: return rows from the saved counts, save no second table

Symptom: Each run wrote the long table of drawn rows once more than its reader needed.
Evidence: On ten times the sf0.1 panel, 18 million rows were made from saved counts, written, and read back before the caller used them: 7 s of CPU to write them and 8 s to read and store them.
Fix: The job returns the rows straight from the counts, which are checkpointed as one row per training row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 820 s, shuffle 0.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.09 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 5001 -> 2463 s, shuffle 5.52 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 0.51 GB, longest task 205 -> 54 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1219 -> 803 s, shuffle 0.91 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.09 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -447,10 +447,8 @@ def return_bootstrap_baselines(spark: SparkSession, data_dir: str, replicates: i
 
 def bootstrap_weights_job(spark: SparkSession, data_dir: str, replicates: int = 1000) -> DataFrame:
     """(replicate, Date, Ticker, weight) for 1,000 resamples of the return model's training rows."""
-    split = split_table(spark, data_dir)
-    out = work_path(spark, "bootstrap_weights")
-    bootstrap_weights(train_rows(split), replicates, 0, KEYS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    # The counts are checkpointed already, as one row per training row, so the long table is not saved a second time.
+    return bootstrap_weights(train_rows(split_table(spark, data_dir)), replicates, 0, KEYS)
 
 
 def bootstrap_ols_job(spark: SparkSession, data_dir: str) -> DataFrame:

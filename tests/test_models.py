@@ -148,6 +148,19 @@ def test_draws_reach_python_many_to_a_row(spark, capsys):
     index = F.pmod(F.xxhash64(F.lit("bootstrap"), F.lit(5), F.col("id")), F.lit(n))
     assert got == sorted(map(tuple, spark.range(n * replicates).select(F.expr(f"int(id div {n} + 1)"), index).collect()))
     assert packed_draws(spark, 0, replicates).count() == 0
+    assert sum(len(r.places) // 2 for r in packed_draws(spark, 3, 2).collect()) == 6  # most tasks have no draws
+
+
+def test_drawn_counts_are_saved_once(spark, small_dir, capsys):
+    """The job's rows come from the saved counts, not from a second and longer table."""
+    from panelrank.plans.models import bootstrap_weights_job
+
+    w = bootstrap_weights_job(spark, small_dir, replicates=3)
+    w.explain()
+    plan = capsys.readouterr().out
+    assert "Generate posexplode" in plan and "FileScan" not in plan
+    assert dict(w.dtypes) == {"replicate": "int", "Date": "date", "Ticker": "string", "weight": "int"}
+    assert w.groupBy("replicate").agg(F.sum("weight").alias("n")).select("n").distinct().count() == 1
 
 
 def test_percentiles_of_many_values_sort_only_the_near_ones(spark, monkeypatch):
