@@ -23,9 +23,10 @@ def count_revisions(feed: DataFrame) -> DataFrame:
     so a value redelivered very often never fills the sort of its group.
     """
     once = feed.groupBy(*FEED_KEYS, S.INGEST_SEQ).agg(F.first("value").alias("value"))
-    later = F.lead(F.struct("value")).over(Window.partitionBy(*FEED_KEYS).orderBy(S.INGEST_SEQ))
-    value, new = F.col("value"), F.col("later.value")
-    followed = F.col("later").isNotNull()
+    arrival = Window.partitionBy(*FEED_KEYS).orderBy(S.INGEST_SEQ)
+    # Plain columns: a struct made for the window would be shuffled beside the value that it repeats.
+    nexts = {"followed": F.lead(F.lit(True), 1, False).over(arrival), "later": F.lead("value").over(arrival)}
+    value, new, followed = F.col("value"), F.col("later"), F.col("followed")
     lost, arrived = followed & value.isNotNull() & new.isNull(), followed & value.isNull() & new.isNotNull()
     moved = F.coalesce(followed & (value != new), F.lit(False))
     change = F.when(moved, F.abs(new - value))
@@ -34,7 +35,7 @@ def count_revisions(feed: DataFrame) -> DataFrame:
         return F.count_if(condition).cast("bigint").alias(name)
 
     return (
-        once.withColumn("later", later)
+        once.withColumns(nexts)
         .groupBy("field", F.year(S.DATE).alias("year"))
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("deliveries"),

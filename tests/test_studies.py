@@ -31,6 +31,16 @@ def test_revisions_by_hand(spark):
     assert (eps.deliveries, eps.revised, eps.mean_abs_change) == (1, 0, None)
 
 
+def test_revisions_shuffle_each_value_once_per_row(spark, capsys):
+    """No copy of the value travels beside it, and missing values that follow each other are no revision."""
+    rows = [("A", D, "PX", v, i) for i, v in enumerate([None, None, 1.0, 1.0, None])] + [("B", D, "PX", None, 9)] * 2
+    found = audits.count_revisions(spark.createDataFrame(rows, S.OBSERVATIONS_SCHEMA))
+    found.explain()
+    assert "struct(" not in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("PX", 2020, 6, 2, 1, 1, None, None)]
+    assert audits.count_revisions(spark.createDataFrame([], S.OBSERVATIONS_SCHEMA)).count() == 0
+
+
 def test_gap_reasons_by_hand(spark):
     universe = spark.createDataFrame([(t,) for t in ["OK US Equity", "bad US Equity", "Odd UQ", "GONE US Equity", "ERR"]], "Ticker string")
     feed = [(t, D, "PX_LAST", v, i) for i, (t, v) in enumerate(
